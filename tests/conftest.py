@@ -72,12 +72,18 @@ def normalize(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
                 series = series.dt.tz_convert("UTC").dt.tz_localize(None)
             out[col] = series.astype("datetime64[us]").astype("int64")
         elif pd.api.types.is_float_dtype(series):
-            out[col] = series.map(
-                lambda x: None if pd.isna(x) else (int(x) if float(x).is_integer() else round(x, 9))
-            )
+            values = [
+                None if pd.isna(x) else (int(x) if float(x).is_integer() else round(x, 9))
+                for x in series
+            ]
+            out[col] = pd.Series(values, index=series.index, dtype=object)
         else:
-            out[col] = series.astype(object).where(series.notna(), None)
-    out = out.astype(object).where(out.notna(), None)
+            out[col] = pd.Series(
+                [None if (x is None or x is pd.NA or (isinstance(x, float) and pd.isna(x))) else x
+                 for x in series],
+                index=series.index,
+                dtype=object,
+            )
     return out.sort_values(columns, key=lambda s: s.map(repr)).reset_index(drop=True)
 
 
