@@ -74,9 +74,13 @@ def epoch_millis_field(field: Column) -> Column:
     alone would trim whitespace.
     """
     source, target = decimal_digit_translation()
-    ascii_digits = F.translate(field, source, target)
+    ascii_form = r"^[+-]?[0-9]+\z"
+    # Nearly every line is plain ASCII; only other lines pay for the digit translation.
+    ascii_digits = F.when(field.rlike(ascii_form), field).otherwise(
+        F.translate(field, source, target)
+    )
     number = ascii_digits.try_cast("long")
-    valid = ascii_digits.rlike(r"^[+-]?[0-9]+\z") & number.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
+    valid = ascii_digits.rlike(ascii_form) & number.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
     return F.when(valid, number)
 
 

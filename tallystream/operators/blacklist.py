@@ -63,23 +63,29 @@ def running_totals(clicks: DataFrame, listed: DataFrame, stored: DataFrame) -> D
 
 
 def first_crossings(totals: DataFrame, threshold: int) -> DataFrame:
-    """Per banned user: the ban batch and the key that triggered it.
-
-    Among the keys crossing in the ban batch, the smallest by dt and then adid (code
-    point order) is reported, with its running total after that batch.
-    """
-    first = F.min(F.struct("batch_id", "dt", "adid", "total"))
+    """Per banned user: the first batch in which one of its keys reached the threshold."""
     return (
         totals.where(F.col("total") >= threshold)
         .groupBy("userid")
-        .agg(first.alias("t"))
-        .select(
-            "userid",
-            F.col("t.batch_id").alias("ban_batch"),
-            F.col("t.dt").alias("trigger_dt"),
-            F.col("t.adid").alias("trigger_adid"),
-            F.col("t.total").alias("trigger_total"),
-        )
+        .agg(F.min("batch_id").alias("ban_batch"))
+    )
+
+
+def ban_triggers(totals: DataFrame, bans: DataFrame, threshold: int) -> DataFrame:
+    """Per banned user: the key that triggered the ban and its running total then.
+
+    Among the keys crossing in the ban batch, the smallest by dt and then adid (code
+    point order) is reported.
+    """
+    crossing = totals.where(F.col("total") >= threshold).join(
+        bans.withColumnRenamed("ban_batch", "batch_id"), ["userid", "batch_id"], "left_semi"
+    )
+    first = F.min(F.struct("dt", "adid", "total"))
+    return crossing.groupBy("userid").agg(first.alias("t")).select(
+        "userid",
+        F.col("t.dt").alias("trigger_dt"),
+        F.col("t.adid").alias("trigger_adid"),
+        F.col("t.total").alias("trigger_total"),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.sources.tables import RECORD_KEY
 from tallystream.functions.clicks import (
     BATCH_MS,
     batch_of,
@@ -19,7 +20,6 @@ from tallystream.functions.clicks import (
     has_five_fields,
     minute_label,
 )
-from tallystream.sources.tables import RECORD_KEY
 
 CLICK_COLUMNS = [
     "topic",
@@ -40,7 +40,11 @@ REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "arrival_ts", "val
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record; repeated landings of a record are identical rows."""
+    """One row per record (topic, kafka_partition, kafka_offset).
+
+    Repeated landings of a record are identical rows.  Grouping on the three key columns
+    only is cheaper than comparing whole rows, whose lines can be kilobytes long.
+    """
     return log.dropDuplicates(RECORD_KEY)
 
 
@@ -83,10 +87,11 @@ def parse_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
 def parse_clicks(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     """One typed click per distinct valid record.
 
-    Parsing runs before de-duplication, so the shuffle that removes repeated landings
-    carries the narrow typed columns rather than raw lines that can be kilobytes long.
+    Repeated landings are removed first: the de-duplication shuffle then spreads the
+    parsing (splitting, validation, date labels) over all shuffle partitions, whatever
+    the layout of the input files.
     """
-    return distinct_records(parse_records(log, interval_ms))
+    return parse_records(distinct_records(log), interval_ms)
 
 
 def reject_records(log: DataFrame) -> DataFrame:
@@ -100,4 +105,4 @@ def reject_records(log: DataFrame) -> DataFrame:
 
 def click_parse_rejects(log: DataFrame) -> DataFrame:
     """One row per distinct record that ``parse_clicks`` cannot turn into a click."""
-    return distinct_records(reject_records(log))
+    return reject_records(distinct_records(log))

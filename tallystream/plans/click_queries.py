@@ -95,7 +95,8 @@ def ban_timeline(
 ) -> DataFrame:
     """Each user banned during the stream: ban batch, triggering key, clicks removed later."""
     inputs = ClickInputs(spark, base_dir, threshold)
-    bans = inputs.replay.bans
+    replay = inputs.replay
+    bans = replay.bans.join(bl.ban_triggers(replay.totals, replay.bans, threshold), "userid")
     later = (
         inputs.clicks.select("userid", "batch_id")
         .join(bans.select("userid", "ban_batch"), "userid")
