@@ -337,3 +337,9 @@ SELECT CAST(o.threshold AS BIGINT) AS threshold, o.clicks, o.clicks - o.dropped
        o.dropped, (SELECT count(*) FROM bans b WHERE b.threshold = o.threshold) AS new_bans,
        (SELECT max(ban_batch) FROM bans b WHERE b.threshold = o.threshold) AS last_ban_batch
 FROM outcome o"""
+
+ADDITIVE_UPSERT_SQL = f"""WITH {CLICKS_CTE},
+area_stored AS (SELECT dt, area, city, adid, max("count") AS n FROM area_city_ad_count GROUP BY ALL)
+SELECT dt, area, city, adid, CAST(sum(n) AS BIGINT) AS "count" FROM (
+  SELECT * FROM area_stored
+  UNION ALL SELECT dt, area, city, adid, 1 FROM clicks) GROUP BY ALL"""
