@@ -343,3 +343,5 @@ area_stored AS (SELECT dt, area, city, adid, max("count") AS n FROM area_city_ad
 SELECT dt, area, city, adid, CAST(sum(n) AS BIGINT) AS "count" FROM (
   SELECT * FROM area_stored
   UNION ALL SELECT dt, area, city, adid, 1 FROM clicks) GROUP BY ALL"""
+
+STORED_AREA_ROWS_SQL = """SELECT dt, area, city, adid, "count" FROM area_city_ad_count"""
