@@ -384,3 +384,28 @@ def weighted_city_assignment(spark: SparkSession, base_dir: str, seed: str = "42
     inputs = ClickInputs(spark, base_dir)
     users = inputs.clicks.select("userid").distinct()
     return audit.weighted_assignment(users, inputs.cities, seed)
+
+
+def publish_click_lines(
+    spark: SparkSession,
+    base_dir: str,
+    threshold: int = DEFAULT_THRESHOLD,
+    topic: str = "adclick.accepted",
+    servers: str | None = None,
+) -> DataFrame:
+    """Publish accepted clicks as raw click lines, one keyless message each.
+
+    With ``servers`` the lines go to that Kafka cluster and the published lines are
+    returned as messages; without, they go to a topic-layout folder below the session's
+    checkpoint folder and the returned rows are read back from it.
+    """
+    from tallystream.session import new_work_dir
+    from tallystream.sources import topics
+
+    lines = reports.export_lines(ClickInputs(spark, base_dir, threshold).accepted)
+    if servers:
+        topics.publish_to_kafka(lines, servers, topic)
+        return topics.as_messages(lines)
+    folder = new_work_dir(spark, "topics")
+    topics.publish_to_folder(lines, folder, topic)
+    return topics.read_folder_topic(spark, folder, topic)

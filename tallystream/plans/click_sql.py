@@ -345,3 +345,8 @@ SELECT dt, area, city, adid, CAST(sum(n) AS BIGINT) AS "count" FROM (
   UNION ALL SELECT dt, area, city, adid, 1 FROM clicks) GROUP BY ALL"""
 
 STORED_AREA_ROWS_SQL = """SELECT dt, area, city, adid, "count" FROM area_city_ad_count"""
+
+PUBLISH_CLICK_LINES_SQL = f"""WITH {accepted_cte()}
+SELECT CAST(NULL AS VARCHAR) AS key,
+       CAST(ts AS VARCHAR) || ' ' || area || ' ' || city || ' ' || userid || ' ' || adid AS value
+FROM accepted"""

@@ -50,3 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, run-specific folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tallystream/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Cuts the lineage for iterative work (model training reads its input many times), and
+    unlike a cache the written table survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
