@@ -199,14 +199,25 @@ def threshold_offenders(
 
 
 def blacklist_with_offenders(
-    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    base_dir: str,
+    threshold: int = DEFAULT_THRESHOLD,
+    table_dir: str | None = None,
 ) -> DataFrame:
-    """The blacklist with every offending stored user added once; ``added`` marks new rows."""
-    from tallystream.operators.state import insert_if_absent
+    """Insert every user with an offending stored total into a blacklist table, once.
+
+    The table starts as a copy of the stored blacklist and is only ever appended to;
+    ``added`` marks the inserted users.  Inserting again adds nothing.
+    """
+    from tallystream.operators.state import InsertOnlyTable
+    from tallystream.session import new_work_dir
 
     inputs = ClickInputs(spark, base_dir)
+    table = InsertOnlyTable(spark, table_dir or new_work_dir(spark, "black-list"))
+    table.seed(inputs.listed)
     offenders = inputs.stored_users.where(F.col("count") >= threshold).select("userid")
-    return insert_if_absent(inputs.listed, offenders, "userid")
+    table.insert_missing(offenders)
+    return table.with_added_flag()
 
 
 def blacklist_consistency_check(

@@ -350,3 +350,21 @@ PUBLISH_CLICK_LINES_SQL = f"""WITH {accepted_cte()}
 SELECT CAST(NULL AS VARCHAR) AS key,
        CAST(ts AS VARCHAR) || ' ' || area || ' ' || city || ' ' || userid || ' ' || adid AS value
 FROM accepted"""
+
+TOTALS_RETENTION_SQL = f"""WITH {accepted_cte()},
+totals AS (
+  SELECT dt, userid, adid, CAST(sum(n) AS BIGINT) AS "count" FROM (
+    SELECT dt, userid, adid, stored AS n FROM stored
+    UNION ALL SELECT dt, userid, adid, 1 FROM accepted) GROUP BY ALL),
+cutoff AS (SELECT strftime(CAST(max(dt) AS DATE) - INTERVAL 7 DAY, '%Y-%m-%d') AS c FROM accepted)
+SELECT t.* FROM totals t, cutoff WHERE t.dt >= cutoff.c"""
+
+RECENT_AD_TREND_SQL = f"""WITH {accepted_cte()},
+expanded AS (
+  SELECT adid, hm, unnest(range((epoch_us(arrival_ts) // 1000) // 3000 + 1,
+                                (epoch_us(arrival_ts) // 1000) // 3000 + 41)) AS end_slot
+  FROM accepted),
+m AS (SELECT end_slot, adid, hm, count(*) AS n FROM expanded GROUP BY ALL)
+SELECT epoch_ms(end_slot * 3000 - 120000) AS window_start, epoch_ms(end_slot * 3000) AS window_end,
+       adid, string_agg(hm || '=' || n, ',' ORDER BY hm) AS series
+FROM m GROUP BY end_slot, adid"""
