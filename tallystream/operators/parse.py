@@ -65,6 +65,31 @@ def with_parse(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     )
 
 
+def annotated_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
+    """Every record with its raw columns, typed click fields and ``reason`` (null if valid).
+
+    Lets a job parse once and split the result into clicks and quarantined records.
+    """
+    parts = F.col("_parts")
+    return with_parse(log, interval_ms).select(
+        "kafka_partition",
+        "kafka_offset",
+        "arrival_ts",
+        "key",
+        "value",
+        "topic",
+        "batch_id",
+        "ts",
+        day_label(F.col("ts")).alias("dt"),
+        minute_label(F.col("ts")).alias("hm"),
+        F.get(parts, 1).alias("area"),
+        F.get(parts, 2).alias("city"),
+        F.get(parts, 3).alias("userid"),
+        F.get(parts, 4).alias("adid"),
+        "reason",
+    )
+
+
 def parse_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     """Typed clicks of the valid rows of ``log``, without removing repeated landings."""
     parsed = with_parse(log, interval_ms).where(F.col("reason").isNull())
