@@ -105,7 +105,7 @@ def test_trend_across_midnight(spark):
         rows, "topic string, kafka_partition int, kafka_offset long, arrival_ts timestamp, ts long, adid string, hm string"
     ).withColumn("hm", F.date_format(F.timestamp_millis("ts"), "HH:mm"))
     end = day + td(days=1, seconds=30)
-    trends = trend.window_trends(trend.window_minute_counts(frame))
+    trends = trend.window_trends(frame)
     got = trends.where(F.col("window_end") == F.lit(end)).collect()
     assert [r.series for r in got] == ["00:00=1,21:00=1,23:58=1,23:59=2"]
     latest = trend.latest_trend(frame, int(end.timestamp() * 1000)).collect()

@@ -137,7 +137,7 @@ def test_stateful_window_count_resumes_from_checkpoint(spark):
     work = scratch()
     lines = lines_frame(spark, [(1, "a b a"), (4, "b"), (7, "a c"), (13, "c"), (20, "a  a"), (26, "")])
     lines.where(F.col("line_id") < 3).write.parquet(f"{work}/source/part-1")
-    counter = word_jobs.RowCounter(spark)
+    counter, handed_over = word_jobs.counting_writer(spark)
     stream = streams.lines_from_files(spark, f"{work}/source/*")
     word_jobs.start_stateful_window_word_count(
         stream, f"{work}/job", partition_writer=counter, available_now=True
@@ -151,7 +151,7 @@ def test_stateful_window_count_resumes_from_checkpoint(spark):
     got = sorted(word_jobs.read_stateful_window_word_counts(spark, f"{work}/job").collect())
     want = sorted(words.window_word_counts(lines).collect())
     assert got == want
-    assert counter.rows >= len(want)
+    assert handed_over.value >= len(want)
 
 
 def test_queue_running_total_carries_state_across_restarts(spark):
