@@ -166,3 +166,41 @@ def export_lines(accepted: DataFrame) -> DataFrame:
         F.col("adid"),
     )
     return accepted.select("topic", "kafka_partition", "kafka_offset", line.alias("line"))
+
+
+def user_sessions(accepted: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, click sessions: runs of active minutes with no gap above ``gap_minutes``.
+
+    Clicks are first reduced to one row per (user, minute of event time), so a crawler's
+    session scan handles at most one row per minute of the span however many clicks it
+    sends.  A new session starts when a user's next active minute lies more than
+    ``gap_minutes`` minutes after the previous one.
+    """
+    per_minute = accepted.groupBy("userid", F.floor(F.col("ts") / 60000).alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    in_time = Window.partitionBy("userid").orderBy("minute")
+    starts = per_minute.withColumn(
+        "new_session",
+        F.when(
+            F.lag("minute").over(in_time).isNull()
+            | (F.col("minute") - F.lag("minute").over(in_time) > gap_minutes),
+            1,
+        ).otherwise(0),
+    ).withColumn("session", F.sum("new_session").over(in_time))
+    return (
+        starts.groupBy("userid", "session")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n").cast("long").alias("clicks"),
+            F.count(F.lit(1)).alias("active_minutes"),
+        )
+        .select(
+            "userid",
+            F.timestamp_millis("first_ts").alias("session_start"),
+            F.timestamp_millis("last_ts").alias("session_end"),
+            "clicks",
+            "active_minutes",
+        )
+    )

@@ -420,3 +420,10 @@ def publish_click_lines(
     folder = new_work_dir(spark, "topics")
     topics.publish_to_folder(lines, folder, topic)
     return topics.read_folder_topic(spark, folder, topic)
+
+
+def user_sessions(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, gap_minutes: int = 30
+) -> DataFrame:
+    """Accepted-click sessions of every user (event time, minute granularity, 30-minute gap)."""
+    return reports.user_sessions(ClickInputs(spark, base_dir, threshold).accepted, gap_minutes)

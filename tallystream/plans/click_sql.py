@@ -368,3 +368,18 @@ m AS (SELECT end_slot, adid, hm, count(*) AS n FROM expanded GROUP BY ALL)
 SELECT epoch_ms(end_slot * 3000 - 120000) AS window_start, epoch_ms(end_slot * 3000) AS window_end,
        adid, string_agg(hm || '=' || n, ',' ORDER BY hm) AS series
 FROM m GROUP BY end_slot, adid"""
+
+USER_SESSIONS_SQL = f"""WITH {accepted_cte()},
+per_minute AS (
+  SELECT userid, CAST(floor(ts / 60000.0) AS BIGINT) AS minute, count(*) AS n,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM accepted GROUP BY ALL),
+flagged AS (
+  SELECT *, CASE WHEN lag(minute) OVER w IS NULL OR minute - lag(minute) OVER w > 30
+                 THEN 1 ELSE 0 END AS new_session
+  FROM per_minute WINDOW w AS (PARTITION BY userid ORDER BY minute)),
+numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY userid ORDER BY minute) AS session FROM flagged)
+SELECT userid, epoch_ms(min(first_ts)) AS session_start, epoch_ms(max(last_ts)) AS session_end,
+       CAST(sum(n) AS BIGINT) AS clicks, count(*) AS active_minutes
+FROM numbered GROUP BY userid, session"""

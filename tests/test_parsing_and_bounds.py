@@ -152,3 +152,28 @@ def test_approximate_queries_stay_within_their_bounds(spark, folder):
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert positions, (r.arrival_date, q, got)
             assert min(abs(p - q * n) for p in positions) <= 0.01 * n + 1
+
+
+def test_user_sessions_equal_a_simple_scan(spark):
+    base = data_dir("odd")
+    clicks = cq.accepted_clicks(spark, base).select("userid", "ts").toPandas()
+    want = []
+    for user, group in clicks.groupby("userid"):
+        minutes = sorted(set(int(t) // 60000 for t in group["ts"]))
+        sessions, current = [], [minutes[0]]
+        for m in minutes[1:]:
+            if m - current[-1] > 30:
+                sessions.append(current)
+                current = [m]
+            else:
+                current.append(m)
+        sessions.append(current)
+        for run in sessions:
+            inside = group[(group["ts"] // 60000 >= run[0]) & (group["ts"] // 60000 <= run[-1])]
+            want.append((user, int(inside["ts"].min()), int(inside["ts"].max()), len(inside), len(run)))
+    got = [
+        (r.userid, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000),
+         int(r.session_end.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r.clicks, r.active_minutes)
+        for r in cq.user_sessions(spark, base).collect()
+    ]
+    assert sorted(got) == sorted(want)
