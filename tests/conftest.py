@@ -33,7 +33,10 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{name} is not under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -56,7 +56,8 @@ def sample_clicks(spark):
     return click_log(spark, rows)
 
 
-def test_click_job_survives_a_crash_between_writes(spark):
+@pytest.mark.parametrize("snapshot_every", [50, 1])
+def test_click_job_survives_a_crash_between_writes(spark, snapshot_every):
     log = sample_clicks(spark)
     listed = spark.createDataFrame([("u9",)], "userid string")
     users = spark.createDataFrame([("2026-03-02", "u2", "a1", 1)], "dt string, userid string, adid string, count long")
@@ -73,16 +74,25 @@ def test_click_job_survives_a_crash_between_writes(spark):
             crashed.append(epoch)
             raise RuntimeError("made-up failure between two writes")
 
-    settings = job.ClickJobSettings(job_dir=f"{work}/job", threshold=threshold, quiet=True, after_write=crash)
+    settings = job.ClickJobSettings(
+        job_dir=f"{work}/job",
+        threshold=threshold,
+        quiet=True,
+        after_write=crash,
+        snapshot_every=snapshot_every,
+    )
     job.seed_click_state(spark, settings, listed, users, areas)
     records = streams.click_records_from_files(spark, f"{source}/*")
     with pytest.raises(StreamingQueryException):
         job.start_click_job(records, settings, available_now=True).awaitTermination()
     assert crashed
-    log.where(F.col("arrival_ts") >= at(9)).write.parquet(f"{source}/part-2")
     settings.after_write = None
-    records = streams.click_records_from_files(spark, f"{source}/*")
-    job.start_click_job(records, settings, available_now=True).awaitTermination()
+    for part, (lo, hi) in enumerate([(9, 12), (12, 100)], start=2):
+        log.where((F.col("arrival_ts") >= at(lo)) & (F.col("arrival_ts") < at(hi))).write.parquet(
+            f"{source}/part-{part}"
+        )
+        records = streams.click_records_from_files(spark, f"{source}/*")
+        job.start_click_job(records, settings, available_now=True).awaitTermination()
 
     clicks = parse_clicks(log)
     replay = bl.replay(clicks, listed, users, threshold)
