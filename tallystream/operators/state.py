@@ -1,9 +1,6 @@
-"""Keyed state tables: insert-if-absent sets and additive counters.
+"""Insert-only set tables, such as a blacklist that users are added to but never leave.
 
-A stored table is written once as a base and then grows by one delta folder per
-processed batch.  A batch overwrites only its own delta folder and reads the state as
-base plus the deltas of earlier batches, so re-running a batch after a failure gives
-the same table: every batch is applied at most once, without a database transaction.
+Additive counters that apply each batch once live in ``streaming.counter_job``.
 """
 
 from __future__ import annotations
@@ -13,27 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def insert_if_absent(existing: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """``existing`` rows verbatim plus each new key once; ``added`` marks the new rows.
-
-    Applying it to its own result adds nothing, so it can be re-run safely.
-    """
-    new = candidates.select(key).distinct().join(existing.select(key), key, "left_anti")
-    return existing.select(key, F.lit(False).alias("added")).unionByName(
-        new.select(key, F.lit(True).alias("added"))
-    )
-
-
-def additive_merge(stored: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    """Counts of ``delta`` added to ``stored``; keys on only one side are kept as they are."""
-    return (
-        stored.select(*keys, "count")
-        .unionByName(delta.select(*keys, "count"))
-        .groupBy(*keys)
-        .agg(F.sum("count").cast("long").alias("count"))
-    )
-
-
 class InsertOnlyTable:
     """A one-column set table that only ever grows, such as a blacklist.
 

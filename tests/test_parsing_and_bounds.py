@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tallystream.operators import audit, reports, trend
+from tallystream.operators import reports, trend
 from tallystream.operators.parse import click_parse_rejects, parse_clicks
 from tallystream.plans import click_queries as cq
 from tallystream.sources.tables import CLICK_LOG_SCHEMA
