@@ -60,12 +60,14 @@ def minute_of_day_profile(accepted: DataFrame) -> DataFrame:
 
 
 def hourly_counts(accepted: DataFrame) -> DataFrame:
-    """Clicks and distinct users per ad and UTC event hour."""
+    """Clicks and distinct users per ad and UTC event hour.
+
+    Reduced to (adid, hour, userid) first, so a hot ad contributes one row per user.
+    """
     hour = F.date_trunc("hour", F.timestamp_millis(F.col("ts")))
-    return (
-        accepted.withColumn("hour", hour)
-        .groupBy("adid", "hour")
-        .agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("userid").alias("users"))
+    per_user = count_by(accepted.withColumn("hour", hour), ["adid", "hour", "userid"])
+    return per_user.groupBy("adid", "hour").agg(
+        F.sum("count").cast("long").alias("clicks"), F.count(F.lit(1)).alias("users")
     )
 
 
