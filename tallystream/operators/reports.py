@@ -206,3 +206,21 @@ def user_sessions(accepted: DataFrame, gap_minutes: int = 30) -> DataFrame:
             "active_minutes",
         )
     )
+
+
+def area_daily_trend(accepted: DataFrame) -> DataFrame:
+    """Per area and event day: accepted clicks, the area's previous active day and change.
+
+    Clicks are reduced to one row per (area, dt) before the window, so the per-area
+    ordering handles days, not clicks, however few areas there are.
+    """
+    per_day = count_by(accepted, ["area", "dt"], "clicks")
+    by_day = Window.partitionBy("area").orderBy("dt")
+    return per_day.select(
+        "area",
+        "dt",
+        "clicks",
+        F.lag("dt").over(by_day).alias("previous_dt"),
+        F.lag("clicks").over(by_day).alias("previous_clicks"),
+        (F.col("clicks") - F.lag("clicks").over(by_day)).alias("change"),
+    )

@@ -423,3 +423,10 @@ def user_sessions(
 ) -> DataFrame:
     """Accepted-click sessions of every user (event time, minute granularity, 30-minute gap)."""
     return reports.user_sessions(ClickInputs(spark, base_dir, threshold).accepted, gap_minutes)
+
+
+def area_daily_trend(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Accepted clicks per area and event day, against the area's previous active day."""
+    return reports.area_daily_trend(ClickInputs(spark, base_dir, threshold).accepted)

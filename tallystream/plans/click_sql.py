@@ -383,3 +383,11 @@ numbered AS (
 SELECT userid, epoch_ms(min(first_ts)) AS session_start, epoch_ms(max(last_ts)) AS session_end,
        CAST(sum(n) AS BIGINT) AS clicks, count(*) AS active_minutes
 FROM numbered GROUP BY userid, session"""
+
+AREA_DAILY_TREND_SQL = f"""WITH {accepted_cte()},
+per_day AS (SELECT area, dt, count(*) AS clicks FROM accepted GROUP BY ALL)
+SELECT area, dt, clicks,
+       lag(dt) OVER (PARTITION BY area ORDER BY dt) AS previous_dt,
+       lag(clicks) OVER (PARTITION BY area ORDER BY dt) AS previous_clicks,
+       clicks - lag(clicks) OVER (PARTITION BY area ORDER BY dt) AS change
+FROM per_day"""
