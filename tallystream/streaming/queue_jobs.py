@@ -49,6 +49,29 @@ def batch_sums(datasets: DataFrame, batch_ms: int = QUEUE_BATCH_MS) -> DataFrame
     )
 
 
+def running_sums(
+    sums: DataFrame, order: str, columns: list[str], block: int = 21_600
+) -> DataFrame:
+    """Prefix sums of ``columns`` in ``order`` order, computed in parallel.
+
+    Rows are grouped into blocks of ``block`` consecutive order values (a day of 4-second
+    batches by default).  Block totals and their prefix are one row per block, and the
+    running sums inside each block are a window partitioned by block, so no single task
+    sees every row.  Output columns are named ``running_<column>``.
+    """
+    with_block = sums.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
+    totals = with_block.groupBy("_block").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_block", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in columns]
+    )
+    inside = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return with_block.join(offsets, "_block").select(
+        order,
+        *[(F.sum(c).over(inside) + F.col(f"_o_{c}")).alias(f"running_{c}") for c in columns],
+    )
+
+
 def _writer(frame: DataFrame, handle, checkpoint: str, available_now: bool, trigger_seconds: int):
     writer = frame.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
@@ -99,8 +122,8 @@ def start_queue_running_total(
 ) -> StreamingQuery:
     """Keep the running total of queued values after every 4-second batch.
 
-    A micro-batch's own per-batch sums are few (one per 4 seconds of queue time it
-    covers), so their prefix sum is a small window over already aggregated rows.
+    Each micro-batch adds its per-batch sums, in batch order, to the total carried from
+    the last committed micro-batch; the prefix sum runs in parallel blocks.
     """
     spark = datasets.sparkSession
     epochs.seed_table(spark.createDataFrame([], RUNNING_SCHEMA), f"{job_dir}/running")
@@ -113,15 +136,10 @@ def start_queue_running_total(
             F.coalesce(F.max_by("running_total", "batch_id"), F.lit(0)).alias("carried_total"),
             F.coalesce(F.max_by("n_values", "batch_id"), F.lit(0)).alias("carried_n"),
         ).first()
-        in_order = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-        running = batch_sums(df).select(
+        running = running_sums(batch_sums(df), "batch_id", ["total", "n_values"]).select(
             "batch_id",
-            (F.sum("total").over(in_order) + F.lit(int(carried["carried_total"]))).alias(
-                "running_total"
-            ),
-            (F.sum("n_values").over(in_order) + F.lit(int(carried["carried_n"]))).alias(
-                "n_values"
-            ),
+            (F.col("running_total") + F.lit(int(carried["carried_total"]))).alias("running_total"),
+            (F.col("running_n_values") + F.lit(int(carried["carried_n"]))).alias("n_values"),
         )
         epochs.write_epoch(running, f"{job_dir}/running", epoch)
         epochs.mark_committed(session, job_dir, epoch)
