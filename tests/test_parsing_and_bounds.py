@@ -177,3 +177,32 @@ def test_user_sessions_equal_a_simple_scan(spark):
         for r in cq.user_sessions(spark, base).collect()
     ]
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize("length_ms", [10_000, 12_000])
+def test_window_minute_counts_match_brute_force(spark, length_ms):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    arrivals_ms = [0, 999, 2_999, 3_000, 7_500, 9_999, 10_000, 15_001, 29_000, 60_000]
+    rows = [
+        ("t", 0, i, day + dt.timedelta(milliseconds=a), int(day.timestamp() * 1000) + a - 400, f"a{i % 3}")
+        for i, a in enumerate(arrivals_ms)
+    ]
+    frame = spark.createDataFrame(
+        rows, "topic string, kafka_partition int, kafka_offset long, arrival_ts timestamp, ts long, adid string"
+    ).withColumn("hm", F.date_format(F.timestamp_millis("ts"), "HH:mm"))
+    base = int(day.timestamp() * 1000)
+    want = {}
+    for _, _, _, arrival, ts, adid in rows:
+        a = int(arrival.timestamp() * 1000)
+        hm = dt.datetime.fromtimestamp(ts / 1000, dt.timezone.utc).strftime("%H:%M")
+        e = (a // 3000 + 1) * 3000
+        while e - length_ms <= a:
+            key = (e - base, adid, hm)
+            want[key] = want.get(key, 0) + 1
+            e += 3000
+    got = {
+        (int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) - base, r.adid, r.hm): r["count"]
+        for r in trend.window_minute_counts(frame, length_ms, 3000).collect()
+    }
+    assert got == want
