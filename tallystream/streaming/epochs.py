@@ -38,6 +38,20 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
     return spark.read.schema(with_epoch(schema)).parquet(table_dir)
 
 
+def read_epochs(
+    spark: SparkSession, table_dir: str, schema: T.StructType, wanted
+) -> DataFrame:
+    """Rows of exactly the ``wanted`` epochs, with the ``epoch`` column.
+
+    The epoch folders are named directly, so the read lists only those folders however
+    many epochs the table holds.  Every named folder must exist.
+    """
+    paths = [epoch_path(table_dir, e) for e in wanted]
+    if not paths:
+        return spark.createDataFrame([], with_epoch(schema))
+    return spark.read.schema(with_epoch(schema)).option("basePath", table_dir).parquet(*paths)
+
+
 def read_before(
     spark: SparkSession, table_dir: str, schema: T.StructType, epoch: int
 ) -> DataFrame:
