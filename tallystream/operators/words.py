@@ -106,15 +106,26 @@ def batch_preview(batch_counts: DataFrame, rows: int = 10) -> DataFrame:
 def word_totals(lines: DataFrame) -> DataFrame:
     """Occurrences of each token over all lines, and the number of lines containing it.
 
-    Counted per (word, line) first, so the line count is a plain count of those rows.
+    Each line contributes one row per token (an occurrence) and one row per distinct
+    token of the line (a containing line; ``line_id`` is unique, so a row is one line),
+    so both counts come from a single partially aggregated shuffle on the word.
     """
-    per_line = (
-        lines.select("line_id", F.explode(space_tokens(F.col("value"))).alias("word"))
-        .groupBy("word", "line_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+    tokens = space_tokens(F.col("value"))
+    occurrences = lines.select(
+        F.explode(tokens).alias("word"), F.lit(1).alias("occurrence"), F.lit(0).alias("line")
+    )
+    containing = lines.select(
+        F.explode(F.array_distinct(tokens)).alias("word"),
+        F.lit(0).alias("occurrence"),
+        F.lit(1).alias("line"),
     )
-    return per_line.groupBy("word").agg(
-        F.sum("n").cast("long").alias("count"), F.count(F.lit(1)).alias("lines")
+    return (
+        occurrences.unionByName(containing)
+        .groupBy("word")
+        .agg(
+            F.sum("occurrence").cast("long").alias("count"),
+            F.sum("line").cast("long").alias("lines"),
+        )
     )
 
 
