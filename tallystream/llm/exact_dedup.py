@@ -19,8 +19,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows are combined in three steps, each by digest *and* full text: within a task, within
     one of ``salts`` parts of a digest's rows, and over the parts.  A text that makes up a
     third of the corpus so reaches no task as more than one row for each task before it.
-    Only digests of more than one row are joined back, and adaptive execution splits
-    whichever of them are large.
+    The groups of more than one row go back to their documents by digest and part, over the
+    parts that occur (kept as bits of a long, so there are at most 63).
 
     Returns one row per input row: the id, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256`` (of the lower-cased text).  Null and empty texts form one group.  Rows
@@ -29,20 +29,28 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     text = folded(F.col(text_col))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("content"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int"))
     parts = (
-        rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
-        .groupBy("digest", "content", "salt")
+        rows.groupBy("digest", "content", "salt")
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     )
+    bit = F.expr("shiftleft(1L, salt)")
+    occurring = F.filter(F.sequence(F.lit(0), F.lit(salts - 1)), lambda k: F.getbit("salts", k) == 1)
     groups = (
         parts.repartition("digest")
         .groupBy("digest", "content")
-        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.bit_or(bit).alias("salts"))
         .groupBy("digest")
-        .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count("*").alias("texts"))
+        .agg(
+            F.max("keep_id").alias("keep_id"),
+            F.max("group_size").alias("group_size"),
+            F.bit_or("salts").alias("salts"),
+            F.count("*").alias("texts"),
+        )
         .where("group_size > 1 OR texts > 1")
         .select(
             "digest",
+            F.explode(occurring).alias("salt"),
             "keep_id",
             F.when(F.col("texts") == 1, F.col("group_size"))
             .otherwise(F.raise_error(F.lit("two different texts have one SHA-256 digest")).cast("long"))
@@ -50,7 +58,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         )
     )
     keep = F.coalesce("keep_id", "id")
-    return rows.select("id", "digest").join(groups, "digest", "left").select(
+    return rows.select("id", "digest", "salt").join(groups, ["digest", "salt"], "left").select(
         F.col("id").alias(id_col),
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

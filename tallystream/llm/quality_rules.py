@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.llm.words import SPACE, Block, blocks, mix, windows
+from tallystream.llm.words import CHARACTERS, Block, blocks, mix, windows
 
 
 def _bytes(chosen: str) -> np.ndarray:
@@ -23,7 +23,6 @@ def _bytes(chosen: str) -> np.ndarray:
 SYMBOLS = _bytes("#*$%&|<>")
 UPPER = _bytes("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 LETTERS = UPPER | _bytes("abcdefghijklmnopqrstuvwxyz")
-CHARACTERS = ~SPACE & ~((np.arange(256) & 0xC0) == 0x80)  # first bytes of code points
 
 
 def repeated(keys: np.ndarray, first_too: bool) -> np.ndarray:

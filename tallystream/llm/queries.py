@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.exact_dedup import exact_duplicates
+from tallystream.llm.line_dedup import without_repeated_lines
 from tallystream.llm.mixing import mix_sources
+from tallystream.llm.near_dedup import near_duplicates
 from tallystream.llm.packing import pack_documents
 from tallystream.llm.quality_rules import quality_report
 
@@ -39,3 +41,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     return pack_documents(_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to and whether it is the one that stays."""
+    return near_duplicates(_documents(spark, data_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that nearly repeat a line kept elsewhere."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return without_repeated_lines(docs)

@@ -21,6 +21,7 @@ BLOCK_BYTES = 2 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+CHARACTERS = ~SPACE & ((np.arange(256) & 0xC0) != 0x80)  # first bytes of code points in words
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
