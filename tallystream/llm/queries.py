@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.exact_dedup import exact_duplicates
+from tallystream.llm.labelled import fold
 from tallystream.llm.line_dedup import without_repeated_lines
 from tallystream.llm.mixing import mix_sources
 from tallystream.llm.near_dedup import near_duplicates
 from tallystream.llm.packing import pack_documents
+from tallystream.llm.quality_knn import quality_scores
 from tallystream.llm.quality_rules import quality_report
+from tallystream.llm.toxicity import toxicity_scores
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +55,18 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text without the lines that nearly repeat a line kept elsewhere."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     return without_repeated_lines(docs)
+
+
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out for evaluation."""
+    held_out = fold("doc_id", 4) == 2
+    scores = quality_scores(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, with evidence; a fifth of the labels is held out."""
+    held_out = fold("doc_id", 5) == 0
+    scores = toxicity_scores(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"), ~held_out)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
