@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.llm.class_ngrams import class_scores
 from tallystream.llm.exact_dedup import exact_duplicates
 from tallystream.llm.labelled import fold
 from tallystream.llm.line_dedup import without_repeated_lines
@@ -70,3 +71,9 @@ def toxicity_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity_scores(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"), ~held_out)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a class bigram model; a fifth is held out from learning."""
+    held_out = fold("doc_id", 5) == 1
+    return class_scores(_documents(spark, data_dir), ~held_out).withColumn("held_out", held_out)
