@@ -54,7 +54,6 @@ def area_counter(spark: SparkSession, job_dir: str) -> AdditiveCounter:
 def start_area_counter(
     records: DataFrame,
     counter: AdditiveCounter,
-    dedupe_delay: str = "10 minutes",
     available_now: bool = False,
     trigger_seconds: int = 3,
 ) -> StreamingQuery:
@@ -64,9 +63,7 @@ def start_area_counter(
         delta = parse_records(df).groupBy(*AREA_KEY).agg(F.count(F.lit(1)).alias("count"))
         counter.apply(delta, epoch)
 
-    deduped = records.withWatermark("arrival_ts", dedupe_delay).dropDuplicatesWithinWatermark(
-        RECORD_KEY
-    )
+    deduped = records.dropDuplicates(RECORD_KEY)
     writer = deduped.writeStream.foreachBatch(handle).option(
         "checkpointLocation", f"{counter.job_dir}/_checkpoint"
     )

@@ -2,8 +2,9 @@
 
 The file sink of Structured Streaming commits each micro-batch's files atomically in its
 metadata log, so a restart never lands a batch twice.  Repeated deliveries of a record
-are dropped by a streaming de-duplication keyed on the record; its state expires with a
-watermark on the arrival time, so state stays bounded on an endless topic.
+are dropped by a streaming de-duplication keyed on the record.  Its keys are kept for good,
+so that a record lands however late it is delivered; on a large topic keep them in Spark's
+RocksDB state store.
 """
 
 from __future__ import annotations
@@ -32,15 +33,12 @@ def start_landing(
     records: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    dedupe_delay: str = "10 minutes",
     available_now: bool = False,
     trigger_seconds: int = 60,
 ) -> StreamingQuery:
     """Start landing topic records (Kafka layout) under ``table_dir``."""
     landed = (
-        records.withWatermark("arrival_ts", dedupe_delay)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-        .select(
+        records.dropDuplicates(RECORD_KEY).select(
             "topic",
             "kafka_partition",
             "kafka_offset",

@@ -46,12 +46,11 @@ def spark():
         .appName("tallystream-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallystream-ckpt-"))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallystream-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -192,3 +192,17 @@ def test_insert_only_blacklist_is_idempotent(spark):
     table.insert_missing(offenders)
     assert sorted(table.with_added_flag().collect()) == first
     assert {r.userid: r.added for r in first} == {"1": False, " 1": False, "2": True, "01": True}
+
+
+def test_late_deliveries_are_kept(spark):
+    """Records and lines delivered days after newer ones still count."""
+    newer = [(0, k, 90_000 + k, line(90_000 + k, f"u{k}", "a1")) for k in range(5)]
+    older = [(1, k, k, line(k, f"u{k}", "a1")) for k in range(5)]
+    folder, out = scratch() + "/topic", scratch()
+    click_log(spark, newer).coalesce(1).write.parquet(folder)
+    records = streams.parquet_stream(spark, folder, CLICK_LOG_SCHEMA, 1)
+    for delivery in (None, older, older):
+        if delivery:
+            click_log(spark, delivery).coalesce(1).write.mode("append").parquet(folder)
+        landing.start_landing(records, f"{out}/landed", f"{out}/state", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{out}/landed").count() == len(newer) + len(older)
