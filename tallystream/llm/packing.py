@@ -22,7 +22,7 @@ ISLANDS = 3
 EPOCHS = 2  # elites migrate between epochs
 GENERATIONS = 12
 POPULATION = 5
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 80 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -34,26 +34,34 @@ def _tokenizer(path: str):
 
 
 class WordIds:
-    """Token ids of texts, as little-endian 32-bit bytes, with the ids of recent words kept.
+    """Token ids of texts, as little-endian 32-bit bytes, with the ids of known words kept.
 
     Only for vocabularies that drop white space and never join words over it, so that a text's
-    ids are those of its words in a row.
+    ids are those of its words in a row.  Frequent words come early, so once ``CACHE_BYTES``
+    are full, what is kept stays, and further words are coded where they occur.
     """
 
     def __init__(self, path: str):
         self.tokenizer, self.known, self.size = _tokenizer(path), {}, 0
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        if new := list(set(words).difference(self.known)):
-            if self.size > CACHE_BYTES:
-                self.known, self.size = {}, 0
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            for word, code in zip(new, coded, strict=True):
-                self.known[word] = ids = np.array(code.ids, "<u4").tobytes()
-                self.size += len(word) + len(ids) + 150
-        return b"".join(map(self.known.__getitem__, words))
+        words, known = text.split(), self.known
+        new = list(set(words).difference(known))
+        if not new:
+            return b"".join([known[word] for word in words])
+        coded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        fresh = {word: np.array(code.ids, "<u4").tobytes() for word, code in zip(new, coded, strict=True)}
+        ids = b"".join([known[word] if word in known else fresh[word] for word in words])
+        if self.size < CACHE_BYTES:
+            known.update(fresh)
+            self.size += sum(len(word) + len(code) + 150 for word, code in fresh.items())
+        return ids
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The coder of this Python worker, which keeps its words from task to task."""
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -66,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str =
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(tokenizer)
+        ids_of = word_ids(tokenizer)
         for batch in batches:
             rows = []
             for number, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
