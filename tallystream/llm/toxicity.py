@@ -18,7 +18,9 @@ TERMS = 1000  # words and word beginnings that tell the labels apart best, at mo
 LEAST_CHI_SQUARED = 15.0
 STEM_BYTES = 4
 POSTING_BLOCK = 64
+BLOCKS_AT_ONCE = 16
 NEIGHBOURS = 15
+CALIBRATION = 2000  # examples that are judged by the others, at most
 PRIOR_WEIGHT = 0.2  # similarity that the share of toxic examples counts for in every vote
 
 
@@ -64,21 +66,27 @@ class BlockMaxIndex:
         padding = -len(vectors) % POSTING_BLOCK
         parts = np.pad(vectors, ((0, padding), (0, 0))).reshape(-1, POSTING_BLOCK, vectors.shape[1])
         self.most = parts.max(1)
+        self.longest = np.sqrt((parts**2).sum(2)).max(1)  # bounds a cosine too, where many examples are alike
         self.postings = np.ascontiguousarray(parts.transpose(0, 2, 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine, exactly.
+        """The ``k`` examples of largest cosine, exactly; which of equally near ones is open.
 
         Blocks are read from the largest bound down, until no bound can beat the k-th best.
         """
-        bounds = self.most[:, terms] @ weights
+        bounds = np.minimum(self.most[:, terms] @ weights, self.longest * np.sqrt((weights**2).sum()))
         ids, scores = np.zeros(0, int), np.zeros(0, np.float32)
-        for part in np.argsort(-bounds, kind="stable"):
-            if bounds[part] <= 0 or len(scores) == k and bounds[part] < scores[-1]:
+        order = np.argsort(-bounds, kind="stable")
+        for at in range(0, len(order), BLOCKS_AT_ONCE):
+            parts = order[at : at + BLOCKS_AT_ONCE]
+            least = scores[-1] + 1e-6 if len(scores) == k else 0
+            parts = parts[bounds[parts] > least]
+            if not len(parts):
                 break
-            own = weights @ self.postings[part, terms]
-            ids = np.concatenate([ids, np.flatnonzero(own > 0) + part * POSTING_BLOCK])
-            scores = np.concatenate([scores, own[own > 0]])
+            own = np.matmul(weights, self.postings[parts[:, None], terms])
+            block, place = np.nonzero(own > least)
+            ids = np.concatenate([ids, parts[block] * POSTING_BLOCK + place])
+            scores = np.concatenate([scores, own[block, place]])
             best = np.argsort(-scores, kind="stable")[:k]
             ids, scores = ids[best], scores[best]
         return ids, scores
@@ -173,11 +181,13 @@ def toxicity_scores(
     def vote(ids: np.ndarray, near: np.ndarray) -> float:
         return float(((near * marks[ids]).sum() + PRIOR_WEIGHT * prior) / (near.sum() + PRIOR_WEIGHT))
 
+    judged = range(0, len(rows), 1 + len(rows) // CALIBRATION)
     own_votes = []
-    for k, row in enumerate(rows):  # each example judged by the others
+    for k in judged:
+        row = rows[k]
         ids, near = index.nearest(np.array(row.terms), np.array(row.weights, np.float32), NEIGHBOURS + 1)
         own_votes.append(vote(ids[ids != k], near[ids != k]))
-    cut = best_cut(np.array(own_votes), marks) if rows else 0.5
+    cut = best_cut(np.array(own_votes), marks[judged]) if rows else 0.5
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
