@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.clicks import md5_bucket
-from tallystream.operators.parse import REJECT_COLUMNS, distinct_records, with_parse
-
+from tallystream.operators.parse import distinct_records, with_parse
+from tallystream.sources.tables import RECORD_KEY
 
 
 def arrival_date(ts_col: str = "arrival_ts"):
@@ -136,18 +136,16 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 
 def ingest_minute_stats(log: DataFrame) -> DataFrame:
     """Per arrival minute: distinct records, rejected records and UTF-8 payload bytes."""
-    records = distinct_records(
-        with_parse(log).select(*REJECT_COLUMNS)
-    )
     size = F.coalesce(F.octet_length(F.col("value")), F.lit(0)).cast("long")
+    records = with_parse(log).select(*RECORD_KEY, "arrival_ts", "reason", size.alias("size")).distinct()
     return (
         records.withColumn("minute", F.date_trunc("minute", F.col("arrival_ts")))
         .groupBy("minute")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count(F.col("reason")).alias("rejected"),
-            F.sum(size).cast("long").alias("bytes"),
-            F.max(size).cast("long").alias("max_bytes"),
+            F.sum("size").alias("bytes"),
+            F.max("size").alias("max_bytes"),
         )
     )
 

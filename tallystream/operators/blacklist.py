@@ -89,6 +89,28 @@ def ban_triggers(totals: DataFrame, bans: DataFrame, threshold: int) -> DataFram
     )
 
 
+def ban_latency(
+    clicks: DataFrame, totals: DataFrame, bans: DataFrame, threshold: int, batch_ms: int = 3_000
+) -> DataFrame:
+    """Per banned user: when its count crossed the threshold, and how long the ban then took.
+
+    A ban takes effect when its batch ends.  Only the clicks of a user's banning batch are
+    put in order of arrival, so no window holds more than one batch of one key.
+    """
+    banning = bans.withColumnRenamed("ban_batch", "batch_id")
+    crossing = totals.where(F.col("total") >= threshold).join(banning, ["userid", "batch_id"], "left_semi")
+    keys = crossing.select(*USER_KEY, "batch_id", (F.col("total") - F.col("n")).alias("before"))
+    nth = F.row_number().over(Window.partitionBy(*USER_KEY, "batch_id").orderBy("arrival_ts"))
+    counted = clicks.select(*USER_KEY, "batch_id", "arrival_ts").join(keys, [*USER_KEY, "batch_id"])
+    return (
+        counted.withColumn("reached", F.col("before") + nth)
+        .where(F.col("reached") >= threshold)
+        .groupBy("userid", F.col("batch_id").alias("ban_batch"))
+        .agg(F.min("arrival_ts").alias("crossed_at"))
+        .withColumn("latency_ms", (F.col("ban_batch") + 1) * batch_ms - F.unix_millis("crossed_at"))
+    )
+
+
 def user_status(listed: DataFrame, bans: DataFrame) -> DataFrame:
     """One row per user who is ever blocked: listed beforehand, or banned at a batch."""
     before = listed.select(

@@ -33,46 +33,44 @@ def held_out(key: str, seed: str = str(SEED), percent: int = 20):
 
 
 def user_behaviour(clicks: DataFrame) -> DataFrame:
-    """Per user: volume, spread over days and ads, and burstiness of its clicks."""
-    per_key = clicks.groupBy("userid", "dt", "adid").agg(F.count(F.lit(1)).alias("n"))
-    per_minute = (
-        clicks.groupBy("userid", F.floor(F.col("ts") / 60000).alias("minute"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("userid")
-        .agg(F.max("n").alias("max_per_minute"))
-    )
-    per_user = per_key.groupBy("userid").agg(
+    """Per user: volume, pace and spread of its clicks over days, hours, ads and cities.
+
+    The largest daily count on one ad is left out on purpose: it decides a ban by rule.
+    """
+    hour = F.floor(F.col("ts") / 3_600_000)
+    per_key = clicks.groupBy("userid", hour.alias("hour"), "adid", "city").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_key.groupBy("userid", "hour").agg(F.sum("n").alias("n")).groupBy("userid").agg(
         F.sum("n").alias("clicks"),
-        F.countDistinct("dt").alias("active_days"),
-        F.countDistinct("adid").alias("ads"),
-        F.max("n").alias("max_daily_ad_clicks"),
+        F.count(F.lit(1)).alias("hours"),
+        F.countDistinct(F.floor(F.col("hour") / 24)).alias("days"),
+        F.max("n").alias("busiest_hour"),
     )
-    return per_user.join(per_minute, "userid").select(
+    ads = per_key.select("userid", "adid").distinct().groupBy("userid").agg(F.count(F.lit(1)).alias("ads"))
+    cities = per_key.select("userid", "city").distinct().groupBy("userid").agg(F.count(F.lit(1)).alias("cities"))
+    return per_hour.join(ads, "userid").join(cities, "userid").select(
         "userid",
         F.log1p("clicks").alias("log_clicks"),
-        "active_days",
-        F.log1p("ads").alias("log_ads"),
-        F.log1p("max_daily_ad_clicks").alias("log_max_daily_ad_clicks"),
-        F.log1p("max_per_minute").alias("log_max_per_minute"),
-        (F.col("max_daily_ad_clicks") / F.col("clicks")).alias("top_key_share"),
-        (F.col("clicks") / F.col("active_days")).alias("clicks_per_day"),
+        F.log1p("hours").alias("log_hours"),
+        F.col("days").cast("double").alias("days"),
+        F.log1p("busiest_hour").alias("log_busiest_hour"),
+        (F.col("ads") / F.col("clicks")).alias("ads_per_click"),
+        (F.col("cities") / F.col("clicks")).alias("cities_per_click"),
         F.col("clicks").cast("long").alias("clicks"),
     )
 
 
-USER_FEATURES = [
-    "log_clicks",
-    "active_days",
-    "log_ads",
-    "log_max_daily_ad_clicks",
-    "log_max_per_minute",
-    "top_key_share",
-    "clicks_per_day",
-]
+USER_FEATURES = ["log_clicks", "log_hours", "days", "log_busiest_hour", "ads_per_click", "cities_per_click"]
+
+
+def clicks_before_ban(accepted: DataFrame, bans: DataFrame) -> DataFrame:
+    """Accepted clicks without those of the batch that banned their user."""
+    ended = bans.select("userid", "ban_batch")
+    before = F.col("ban_batch").isNull() | (F.col("batch_id") < F.col("ban_batch"))
+    return accepted.join(ended, "userid", "left").where(before).select(*accepted.columns)
 
 
 def blacklist_risk(clicks: DataFrame, banned: DataFrame) -> DataFrame:
-    """Score each user's chance of being on the blacklist from its click behaviour.
+    """Score each user's chance of joining the blacklist from its clicks before any ban.
 
     A logistic regression is trained on 80 % of users (by a hash of the userid) with
     blacklist membership as the label; every user gets a score, and ``split`` tells
@@ -118,28 +116,28 @@ def blacklist_risk(clicks: DataFrame, banned: DataFrame) -> DataFrame:
 
 
 def user_clusters(clicks: DataFrame, cities: DataFrame, k: int = 6, max_iter: int = 30) -> DataFrame:
-    """Group users into ``k`` clusters by their mix of hours, areas and ads (k-means).
+    """Group users into ``k`` clusters by their mix of hours, cities and ads (k-means).
 
-    Per user: the share of clicks in each of the 24 UTC hours, in each area of the city
+    Per user: the share of clicks in each of the 24 UTC hours and in each city of the city
     dimension (plus unknown), concentration on its top ad, and volume.  Pivot values are
-    fixed lists (24 hours, the dimension's areas), so each pivot is one aggregation.
+    fixed lists (24 hours, the dimension's cities), so each pivot is one aggregation.
     """
     hours = list(range(24))
-    areas = [r.area for r in cities.select("area").distinct().orderBy("area").collect()]
-    with_hour = clicks.withColumn("hour", F.hour(F.timestamp_millis(F.col("ts"))))
+    names = [r.city_name for r in cities.select("city_name").distinct().orderBy("city_name").collect()]
+    number = {name: k for k, name in enumerate(names)}
+    city = F.coalesce(F.create_map(*(F.lit(x) for pair in number.items() for x in pair))[F.col("city")], F.lit(len(names)))
+    with_hour = clicks.select("userid", F.hour(F.timestamp_millis(F.col("ts"))).alias("hour"), city.alias("city"))
     by_hour = with_hour.groupBy("userid").pivot("hour", hours).agg(F.count(F.lit(1)))
-    known = with_hour.withColumn(
-        "area_key", F.when(F.col("area").isin(areas), F.col("area")).otherwise(F.lit("unknown"))
-    )
-    by_area = known.groupBy("userid").pivot("area_key", areas + ["unknown"]).agg(F.count(F.lit(1)))
+    by_city = with_hour.groupBy("userid").pivot("city", list(range(len(names) + 1))).agg(F.count(F.lit(1)))
+    by_city = by_city.toDF("userid", *(f"c{k}" for k in range(len(names) + 1)))
     per_ad = clicks.groupBy("userid", "adid").agg(F.count(F.lit(1)).alias("n"))
     concentration = per_ad.groupBy("userid").agg(
         F.sum("n").alias("clicks"), F.max("n").alias("top_ad"), F.count(F.lit(1)).alias("ads")
     )
     hour_cols = [F.coalesce(F.col(f"`{h}`"), F.lit(0)) / F.col("clicks") for h in hours]
-    area_cols = [F.coalesce(F.col(f"`{a}`"), F.lit(0)) / F.col("clicks") for a in areas + ["unknown"]]
-    table = concentration.join(by_hour, "userid").join(by_area, "userid")
-    feature_names = [f"h{h}" for h in hours] + [f"a{i}" for i in range(len(areas) + 1)] + [
+    city_cols = [F.coalesce(F.col(f"c{k}"), F.lit(0)) / F.col("clicks") for k in range(len(names) + 1)]
+    table = concentration.join(by_hour, "userid").join(by_city, "userid")
+    feature_names = [f"h{h}" for h in hours] + [f"city{k}" for k in range(len(names) + 1)] + [
         "top_ad_share",
         "log_ads",
         "log_clicks",
@@ -147,7 +145,7 @@ def user_clusters(clicks: DataFrame, cities: DataFrame, k: int = 6, max_iter: in
     features = table.select(
         "userid",
         F.col("clicks").cast("long").alias("clicks"),
-        *[c.alias(n) for c, n in zip(hour_cols + area_cols, feature_names)],
+        *[c.alias(n) for c, n in zip(hour_cols + city_cols, feature_names)],
         (F.col("top_ad") / F.col("clicks")).alias("top_ad_share"),
         F.log1p("ads").alias("log_ads"),
         F.log1p("clicks").alias("log_clicks"),
@@ -168,71 +166,72 @@ def user_clusters(clicks: DataFrame, cities: DataFrame, k: int = 6, max_iter: in
 
 # --- ads --------------------------------------------------------------------------------
 
-AD_FEATURES = ["clicks", "clicks_7d", "clicks_last_6h", "active_days_7d", "weekday"]
+AD_FEATURES = ["clicks", "clicks_7d", "clicks_last_6h", "active_days_7d"]
+DAY_MS = 86_400_000
 
 
-def ad_day_features(accepted: DataFrame) -> DataFrame:
-    """Per (adid, dt) with clicks: that day's clicks, trailing 7-day sums and late-day load.
+def ad_day_features(accepted: DataFrame, end_ms: int, history_days: int) -> DataFrame:
+    """Per ad and day back from ``end_ms`` (0 is the last 24 hours): clicks and what led to them.
 
-    Days are numbered, and the 7-day figures use a range frame over an ad's days with
-    clicks, so days without clicks count as zero without building an ad-by-day grid.
+    Every ad has a row for each day since its first click in the history, with 0 clicks where
+    it had none.  ``next_clicks`` are those of the following day.
     """
-    day_num = F.datediff(F.to_date("dt"), F.lit("1970-01-01"))
-    minute_of_day = F.floor(F.pmod(F.col("ts"), F.lit(86_400_000)) / 60000)
+    age_ms = F.lit(end_ms) - F.col("ts")
+    age = F.when(age_ms <= 0, 0).otherwise(F.floor((age_ms - 1) / DAY_MS)).cast("int")
     daily = (
-        accepted.withColumn("day_num", day_num)
-        .groupBy("adid", "dt", "day_num")
+        accepted.select("adid", age.alias("days_ago"), F.pmod(age_ms - 1, F.lit(DAY_MS)).alias("before_end"))
+        .where(F.col("days_ago") < history_days)
+        .groupBy("adid", "days_ago")
         .agg(
             F.count(F.lit(1)).alias("clicks"),
-            F.count(F.when(minute_of_day >= 18 * 60, 1)).alias("clicks_last_6h"),
+            F.count(F.when(F.col("before_end") < DAY_MS // 4, 1)).alias("clicks_last_6h"),
         )
     )
-    trailing = Window.partitionBy("adid").orderBy("day_num").rangeBetween(-6, 0)
-    return daily.select(
+    every = daily.groupBy("adid").agg(F.max("days_ago").alias("first")).select(
+        "adid", F.explode(F.sequence(F.lit(0), F.col("first"))).alias("days_ago")
+    )
+    by_day = Window.partitionBy("adid").orderBy(F.col("days_ago").desc())
+    week = by_day.rowsBetween(-6, 0)
+    filled = every.join(daily, ["adid", "days_ago"], "left").na.fill(0, ["clicks", "clicks_last_6h"])
+    return filled.select(
         "adid",
-        "dt",
-        "day_num",
+        "days_ago",
         F.col("clicks").cast("double"),
-        F.sum("clicks").over(trailing).cast("double").alias("clicks_7d"),
+        F.sum("clicks").over(week).cast("double").alias("clicks_7d"),
         F.col("clicks_last_6h").cast("double"),
-        F.count(F.lit(1)).over(trailing).cast("double").alias("active_days_7d"),
-        F.dayofweek(F.to_date("dt")).cast("double").alias("weekday"),
+        F.count(F.when(F.col("clicks") > 0, 1)).over(week).cast("double").alias("active_days_7d"),
+        F.lead("clicks").over(by_day).cast("double").alias("next_clicks"),
     )
 
 
-def next_day_forecast(accepted: DataFrame) -> DataFrame:
-    """Forecast each ad's accepted clicks for the day after its last day with clicks.
+def next_day_forecast(accepted: DataFrame, history_days: int = 90) -> DataFrame:
+    """Forecast each ad's accepted clicks for the 24 hours after the last arrival.
 
-    A linear regression learns next-day clicks (0 when the ad had none) from an ad's
-    day features over the history; each ad is then scored on its latest day.
+    A linear regression learns the following day's clicks from an ad's days in the last
+    ``history_days``.  The last day is kept from learning: ``last_day_forecast`` is what the
+    same model expected of it, beside the clicks that came (``last_day_clicks``), so that
+    users see how far to trust the forecast.  It is null for ads that were new that day.
     """
-    days = materialize(ad_day_features(accepted), "ad-day-features")
-    following = days.select(
-        "adid", (F.col("day_num") - 1).alias("day_num"), F.col("clicks").alias("label")
-    )
-    last_day = days.agg(F.max("day_num")).first()[0]
-    if last_day is None:
-        raise ValueError("no accepted clicks to learn from")
-    # The last day has no following day yet, so it is scored but not learned from.
-    history = (
-        days.where(F.col("day_num") < int(last_day))
-        .join(following, ["adid", "day_num"], "left")
-        .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0)))
-    )
+    last = accepted.agg(F.max(F.unix_millis("arrival_ts"))).first()[0]
+    schema = "adid string, forecast_from timestamp, forecast_clicks double, last_day_clicks long, last_day_forecast double"
+    if last is None:
+        return accepted.sparkSession.createDataFrame([], schema)
+    days = materialize(ad_day_features(accepted, last + 1, history_days), "ad-day-features")
+    history = days.where("days_ago > 1")
+    if history.isEmpty():
+        raise ValueError("a forecast needs accepted clicks on at least three days")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=AD_FEATURES, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
+            LinearRegression(featuresCol="features", labelCol="next_clicks", regParam=0.1),
         ]
     )
-    model = pipeline.fit(history)
-    latest = Window.partitionBy("adid").orderBy(F.col("day_num").desc())
-    newest = days.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-    scored = model.transform(newest)
-    return scored.select(
-        "adid",
-        F.date_format(F.date_add(F.to_date("dt"), 1), "yyyy-MM-dd").alias("forecast_dt"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_clicks"),
-        F.col("clicks").cast("long").alias("last_day_clicks"),
-        F.col("clicks_7d").cast("long").alias("clicks_7d"),
+    scored = pipeline.fit(history).transform(days.where("days_ago < 2"))
+    expected = F.greatest("prediction", F.lit(0.0))
+    newest, before = F.col("days_ago") == 0, F.col("days_ago") == 1
+    return scored.groupBy("adid").agg(
+        F.timestamp_millis(F.lit(last + 1)).alias("forecast_from"),
+        F.max(F.when(newest, expected)).alias("forecast_clicks"),
+        F.max(F.when(newest, F.col("clicks"))).cast("long").alias("last_day_clicks"),
+        F.max(F.when(before, expected)).alias("last_day_forecast"),
     )

@@ -112,11 +112,10 @@ def parse_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
 def parse_clicks(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     """One typed click per distinct valid record.
 
-    Repeated landings are removed first: the de-duplication shuffle then spreads the
-    parsing (splitting, validation, date labels) over all shuffle partitions, whatever
-    the layout of the input files.
+    Lines are parsed where they are read, so the shuffle that removes repeated landings
+    carries the short typed fields and never the raw lines, some of them kilobytes long.
     """
-    return parse_records(distinct_records(log), interval_ms)
+    return parse_records(log, interval_ms).distinct()
 
 
 def reject_records(log: DataFrame) -> DataFrame:
@@ -130,4 +129,4 @@ def reject_records(log: DataFrame) -> DataFrame:
 
 def click_parse_rejects(log: DataFrame) -> DataFrame:
     """One row per distinct record that ``parse_clicks`` cannot turn into a click."""
-    return reject_records(distinct_records(log))
+    return reject_records(log).distinct()

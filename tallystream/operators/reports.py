@@ -110,10 +110,16 @@ def ad_reach_daily(accepted: DataFrame) -> DataFrame:
     )
 
 
-def approx_ad_reach_daily(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (dt, adid): HyperLogLog++ estimate of distinct users (relative sd ``rsd``)."""
+def approx_ad_reach_daily(accepted: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Per (dt, adid): estimate of distinct users from a theta sketch.
+
+    A sketch keeps up to 2^``log_entries`` hashes.  Below that it is exact, above it the
+    relative standard deviation is under 1 %.  The prefix keeps empty user ids, which a
+    sketch would skip.
+    """
+    sketch = F.theta_sketch_agg(F.concat(F.lit("u"), F.col("userid")), log_entries)
     return accepted.groupBy("dt", "adid").agg(
-        F.approx_count_distinct("userid", rsd).cast("double").alias("users_estimate")
+        F.theta_sketch_estimate(sketch).cast("double").alias("users_estimate")
     )
 
 
@@ -139,9 +145,8 @@ def heavy_hitter_ads(accepted: DataFrame, share: float = 0.01) -> DataFrame:
     exact; the day totals are the sums of those counts.
     """
     per_ad = count_by(accepted, ["dt", "adid"], "clicks")
-    day_total = count_by(accepted, ["dt"], "n")
     return (
-        per_ad.join(day_total, "dt")
+        per_ad.withColumn("n", F.sum("clicks").over(Window.partitionBy("dt")))
         .where(F.col("clicks") >= F.lit(share) * F.col("n"))
         .select("dt", "adid", F.col("clicks").cast("double").alias("clicks_estimate"))
     )

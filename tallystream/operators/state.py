@@ -15,7 +15,7 @@ class InsertOnlyTable:
 
     Each insert writes its new keys as a new ``run=N`` folder; existing folders are never
     rewritten.  Keys already present (exact string match) are never written again, so
-    repeating an insert adds an empty run and leaves the set unchanged.
+    repeating an insert leaves the set unchanged.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, key: str = "userid"):
@@ -30,14 +30,16 @@ class InsertOnlyTable:
         return self.spark.read.schema(self.schema).parquet(self.table_dir)
 
     def seed(self, rows: DataFrame) -> None:
-        rows.select(self.key).distinct().write.parquet(f"{self.table_dir}/run=0")
+        """Start the table from ``rows``; one that was started before stays as it is."""
+        rows.select(self.key).distinct().write.mode("ignore").parquet(f"{self.table_dir}/run=0")
 
     def insert_missing(self, candidates: DataFrame) -> int:
         """Insert the candidate keys not yet present; returns the run number used."""
         current = self.read()
         run = int(current.agg(F.max("run")).first()[0] or 0) + 1
         new = candidates.select(self.key).distinct().join(current.select(self.key), self.key, "left_anti")
-        new.write.parquet(f"{self.table_dir}/run={run}")
+        # An earlier insert that added nothing has left an empty folder of this number.
+        new.write.mode("append").parquet(f"{self.table_dir}/run={run}")
         return run
 
     def with_added_flag(self) -> DataFrame:

@@ -17,7 +17,7 @@ from tallystream.operators import audit, blacklist as bl, reports
 from tallystream.operators.parse import CLICK_COLUMNS
 from tallystream.operators.state import InsertOnlyTable
 from tallystream.plans.inputs import ClickInputs
-from tallystream.session import new_work_dir
+from tallystream.session import materialize, new_work_dir
 from tallystream.sources import topics
 from tallystream.sources.tables import AREA_KEY, USER_KEY
 
@@ -33,8 +33,8 @@ def parsed_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct records whose line cannot be parsed, with the reason."""
-    return ClickInputs(spark, base_dir).rejects
+    """Quarantine table of the distinct records whose line cannot be parsed, with the reason."""
+    return materialize(ClickInputs(spark, base_dir).rejects, "click-rejects")
 
 
 # --- the blacklist feedback loop -------------------------------------------------------
@@ -119,6 +119,14 @@ def ban_timeline(
 DEFAULT_SWEEP = (5, 10, 20, 30, 50, 100)
 
 
+def blacklist_ban_latency(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Per user banned during the stream: time from the crossing click to the end of its batch."""
+    inputs = ClickInputs(spark, base_dir, threshold)
+    return bl.ban_latency(inputs.clicks, inputs.replay.totals, inputs.replay.bans, threshold)
+
+
 def blacklist_threshold_sweep(
     spark: SparkSession, base_dir: str, thresholds: Sequence[int] = DEFAULT_SWEEP
 ) -> DataFrame:
@@ -146,7 +154,7 @@ def daily_click_summary(
     """Per event day: parsed, accepted and dropped clicks, users, banned users and ads.
 
     Each click is tagged accepted or dropped by the same join that filters the blacklist,
-    so the day summary is a single aggregation over the parsed clicks.
+    then counted per day, user and ad, so that distinct users and ads are found among counts.
     """
     inputs = ClickInputs(spark, base_dir, threshold)
     tagged = inputs.clicks.join(inputs.replay.status, "userid", "left").withColumn(
@@ -155,10 +163,12 @@ def daily_click_summary(
             F.col("prelisted") | (F.col("batch_id") > F.col("ban_batch")), F.lit(False)
         ),
     )
-    return tagged.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.count(F.when(~F.col("is_dropped"), 1)).alias("accepted"),
-        F.count(F.when(F.col("is_dropped"), 1)).alias("dropped"),
+    counts = tagged.groupBy("dt", "userid", "adid", "is_dropped").agg(F.count(F.lit(1)).alias("n"))
+    dropped = F.sum(F.when(F.col("is_dropped"), F.col("n")).otherwise(0))
+    return counts.groupBy("dt").agg(
+        F.sum("n").alias("clicks"),
+        (F.sum("n") - dropped).alias("accepted"),
+        dropped.alias("dropped"),
         F.countDistinct("userid").alias("users"),
         F.countDistinct(F.when(F.col("is_dropped"), F.col("userid"))).alias("banned_users"),
         F.countDistinct("adid").alias("ads"),

@@ -391,3 +391,14 @@ SELECT area, dt, clicks,
        lag(clicks) OVER (PARTITION BY area ORDER BY dt) AS previous_clicks,
        clicks - lag(clicks) OVER (PARTITION BY area ORDER BY dt) AS change
 FROM per_day"""
+
+BLACKLIST_BAN_LATENCY_SQL = f"""WITH {accepted_cte()},
+ordered AS (
+  SELECT a.userid, b.ban_batch, a.arrival_ts,
+         coalesce(s.stored, 0)
+           + row_number() OVER (PARTITION BY a.dt, a.userid, a.adid ORDER BY a.batch_id, a.arrival_ts) AS reached,
+         a.batch_id
+  FROM accepted a JOIN bans b USING (userid) LEFT JOIN stored s USING (dt, userid, adid))
+SELECT userid, ban_batch, min(arrival_ts) AS crossed_at,
+       (ban_batch + 1) * 3000 - epoch_us(min(arrival_ts)) // 1000 AS latency_ms
+FROM ordered WHERE batch_id = ban_batch AND reached >= 30 GROUP BY userid, ban_batch"""

@@ -7,24 +7,25 @@ declares its schema, so nothing is inferred from the data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystream.sources.tables import CLICK_LOG_SCHEMA, QUEUED_NUMBERS_SCHEMA, WORD_LINES_SCHEMA
+from tallystream.sources.tables import (
+    AD_IMPRESSIONS_SCHEMA,
+    CLICK_LOG_SCHEMA,
+    QUEUED_NUMBERS_SCHEMA,
+    WORD_LINES_SCHEMA,
+)
 
 
 def stream_path(path: str) -> str:
-    """A path a file stream accepts: folders as they are, a single file as a glob.
+    """A pattern that matches exactly ``path``, which a file stream takes for a file or a folder.
 
-    A streaming file source lists a folder or a glob pattern; a glob whose last character
-    is written as a one-letter class matches exactly the given file.
+    Without a pattern a stream accepts folders only.  Patterns stay as they are.
     """
-    if os.path.isfile(path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    path = path.rstrip("/")
+    return path if set(path) & set("*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def parquet_stream(
@@ -83,6 +84,13 @@ def click_records_from_kafka(
     )
 
 
+def impressions_from_files(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed impression reports of the ad servers as a stream."""
+    return parquet_stream(spark, path, AD_IMPRESSIONS_SCHEMA, max_files_per_trigger)
+
+
 def lines_from_files(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -67,6 +67,24 @@ QUEUED_NUMBERS_SCHEMA = T.StructType(
     ]
 )
 
+AD_IMPRESSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("minute_ts", T.TimestampType()),
+        T.StructField("area", T.StringType()),
+        T.StructField("adid", T.StringType()),
+        T.StructField("impressions", T.LongType()),
+    ]
+)
+
+AD_CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("adid", T.StringType()),
+        T.StructField("advertiser", T.StringType()),
+        T.StructField("campaign", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "ad_click_log": CLICK_LOG_SCHEMA,
     "ad_city": CITY_SCHEMA,
@@ -75,6 +93,8 @@ SCHEMAS = {
     "area_city_ad_count": AREA_CITY_AD_COUNT_SCHEMA,
     "word_lines": WORD_LINES_SCHEMA,
     "queued_numbers": QUEUED_NUMBERS_SCHEMA,
+    "ad_impressions": AD_IMPRESSIONS_SCHEMA,
+    "ad_catalog": AD_CATALOG_SCHEMA,
 }
 
 USER_KEY = ["dt", "userid", "adid"]

@@ -3,9 +3,9 @@
 Datasets dropped into a queue folder are read as a stream; every dataset queued in the
 same 4-second interval belongs to one batch.  Sums are 64-bit and skip null values.
 
-The running total is carried from one micro-batch to the next in a state table kept
-beside the checkpoint: a micro-batch reads the last committed running total, adds its
-own per-batch sums in batch order and writes its rows for its own epoch only.
+Both jobs store what each micro-batch adds to a batch's sum.  Datasets of one interval may
+reach the stream in several micro-batches, and late ones after newer intervals, so the sum
+and the running total of a batch are taken over all of these parts when they are read.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.functions.clicks import floor_div
 from tallystream.streaming import epochs
+from tallystream.streaming.sinks import print_batches
 
 QUEUE_BATCH_MS = 4_000
 
@@ -27,13 +28,6 @@ SUM_SCHEMA = T.StructType(
         T.StructField("n_values", T.LongType()),
     ]
 )
-RUNNING_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("running_total", T.LongType()),
-        T.StructField("n_values", T.LongType()),
-    ]
-)
 
 
 def batch_sums(datasets: DataFrame, batch_ms: int = QUEUE_BATCH_MS) -> DataFrame:
@@ -84,9 +78,9 @@ def start_queue_sum(
     job_dir: str,
     available_now: bool = False,
     trigger_seconds: int = 4,
-    print_rows: int = 10,
+    quiet: bool = False,
 ) -> StreamingQuery:
-    """Sum each 4-second batch of queued datasets and print the sums."""
+    """Sum each 4-second batch of queued datasets and print the sum of every batch."""
     spark = datasets.sparkSession
     epochs.seed_table(spark.createDataFrame([], SUM_SCHEMA), f"{job_dir}/sums")
     epochs.empty_commits(spark, job_dir)
@@ -94,24 +88,21 @@ def start_queue_sum(
     def handle(df: DataFrame, epoch: int) -> None:
         epochs.write_epoch(batch_sums(df), f"{job_dir}/sums", epoch)
         epochs.mark_committed(df.sparkSession, job_dir, epoch)
-        if print_rows:
-            shown = epochs.read_table(df.sparkSession, f"{job_dir}/sums", SUM_SCHEMA)
-            print(f"-- micro-batch {epoch}: queue sums")
-            shown.where(F.col(epochs.EPOCH) == epoch).select("batch_id", "total").orderBy(
-                "batch_id"
-            ).show(print_rows, truncate=False)
+        if not quiet:
+            sums = epochs.read_epochs(df.sparkSession, f"{job_dir}/sums", SUM_SCHEMA, [epoch])
+            print_batches(sums.select("batch_id", "total"), f"micro-batch {epoch}: queue sums")
 
     return _writer(datasets, handle, f"{job_dir}/_checkpoint", available_now, trigger_seconds).start()
 
 
+def _stored_sums(spark: SparkSession, job_dir: str) -> DataFrame:
+    """One row per batch: the committed parts of its sum, added up."""
+    parts = epochs.read_committed(spark, job_dir, f"{job_dir}/sums", SUM_SCHEMA)
+    return parts.groupBy("batch_id").agg(F.sum("total").alias("total"), F.sum("n_values").alias("n_values"))
+
+
 def read_queue_sums(spark: SparkSession, job_dir: str) -> DataFrame:
-    partials = epochs.read_committed(spark, job_dir, f"{job_dir}/sums", SUM_SCHEMA)
-    return (
-        partials.groupBy("batch_id")
-        .agg(F.sum("total").cast("long").alias("total"), F.sum("n_values").alias("n_values"))
-        .where(F.col("n_values") > 0)
-        .select("batch_id", "total")
-    )
+    return _stored_sums(spark, job_dir).select("batch_id", "total")
 
 
 def start_queue_running_total(
@@ -120,34 +111,12 @@ def start_queue_running_total(
     available_now: bool = False,
     trigger_seconds: int = 4,
 ) -> StreamingQuery:
-    """Keep the running total of queued values after every 4-second batch.
-
-    Each micro-batch adds its per-batch sums, in batch order, to the total carried from
-    the last committed micro-batch; the prefix sum runs in parallel blocks.
-    """
-    spark = datasets.sparkSession
-    epochs.seed_table(spark.createDataFrame([], RUNNING_SCHEMA), f"{job_dir}/running")
-    epochs.empty_commits(spark, job_dir)
-
-    def handle(df: DataFrame, epoch: int) -> None:
-        session = df.sparkSession
-        before = epochs.read_before(session, f"{job_dir}/running", RUNNING_SCHEMA, epoch)
-        carried = before.agg(
-            F.coalesce(F.max_by("running_total", "batch_id"), F.lit(0)).alias("carried_total"),
-            F.coalesce(F.max_by("n_values", "batch_id"), F.lit(0)).alias("carried_n"),
-        ).first()
-        running = running_sums(batch_sums(df), "batch_id", ["total", "n_values"]).select(
-            "batch_id",
-            (F.col("running_total") + F.lit(int(carried["carried_total"]))).alias("running_total"),
-            (F.col("running_n_values") + F.lit(int(carried["carried_n"]))).alias("n_values"),
-        )
-        epochs.write_epoch(running, f"{job_dir}/running", epoch)
-        epochs.mark_committed(session, job_dir, epoch)
-
-    return _writer(datasets, handle, f"{job_dir}/_checkpoint", available_now, trigger_seconds).start()
+    """Keep what ``read_queue_running_totals`` needs: the sums of every 4-second batch."""
+    return start_queue_sum(datasets, job_dir, available_now, trigger_seconds, quiet=True)
 
 
 def read_queue_running_totals(spark: SparkSession, job_dir: str) -> DataFrame:
-    """The latest running total emitted for every batch."""
-    rows = epochs.read_committed(spark, job_dir, f"{job_dir}/running", RUNNING_SCHEMA)
-    return rows.select("batch_id", "running_total", "n_values")
+    """Per batch, the total and number of all values queued up to its end."""
+    return running_sums(_stored_sums(spark, job_dir), "batch_id", ["total", "n_values"]).select(
+        "batch_id", "running_total", F.col("running_n_values").alias("n_values")
+    )

@@ -22,6 +22,8 @@ TABLES = [
     "area_city_ad_count",
     "word_lines",
     "queued_numbers",
+    "ad_impressions",
+    "ad_catalog",
 ]
 
 
