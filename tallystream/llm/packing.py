@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,7 +24,10 @@ ISLANDS = 3
 EPOCHS = 2  # elites migrate between epochs
 GENERATIONS = 12
 POPULATION = 5
-CACHE_BYTES = 80 << 20
+CACHE_BYTES = 120 << 20
+# Marks that end a word are coded apart from it.  An apostrophe may belong to the letters after
+# it, and the last two may end a special token.
+MARKS = string.punctuation.translate(str.maketrans("", "", "'|>")).encode()
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -33,24 +38,46 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
 
 
+def stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word without the marks at its end, and these; a word that has no letter or digit before them stays whole."""
+    stem = word.rstrip(MARKS)
+    return (stem, word[len(stem) :]) if stem[-1:].isalnum() else (word, b"")
+
+
 class WordIds:
     """Token ids of texts, as little-endian 32-bit bytes, with the ids of known words kept.
 
-    Only for vocabularies that drop white space and never join words over it, so that a text's
-    ids are those of its words in a row.  Frequent words come early, so once ``CACHE_BYTES``
-    are full, what is kept stays, and further words are coded where they occur.
+    Only for vocabularies that lower-case, drop white space and join neither words over it nor
+    letters with marks, so that a text's ids are those of its words' parts in a row.  Frequent
+    words come early, so once ``CACHE_BYTES`` are full, what is kept stays, and further words
+    are coded where they occur.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known, self.size = _tokenizer(path), {}, 0
+        # Spark runs a worker on every core; threads inside them would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.known, self.size = _tokenizer(path), {b"": b""}, 0
+        self.model = self.tokenizer.model
+
+    def code(self, part: bytes) -> bytes:
+        if part.isalpha() and part.islower():  # only a-z: nothing to normalise or to split
+            ids = [token.id for token in self.model.tokenize(part.decode())]
+        else:
+            ids = self.tokenizer.encode(part.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: bytes) -> bytes:
+        # Lower-casing before a combining mark (U+0300 to U+033F) is composed can change what it
+        # composes to, and special tokens are told by case.
+        if b"\xcc" not in text and b"<|" not in text:
+            text = text.lower()
         words, known = text.split(), self.known
-        new = list(set(words).difference(known))
+        new = {word: stem_and_marks(word) for word in set(words).difference(known)}
         if not new:
             return b"".join([known[word] for word in words])
-        coded = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        fresh = {word: np.array(code.ids, "<u4").tobytes() for word, code in zip(new, coded, strict=True)}
+        fresh = {part: self.code(part) for part in {part for pair in new.values() for part in pair}.difference(known)}
+        ids_of = lambda part: known[part] if part in known else fresh[part]
+        fresh |= {word: ids_of(stem) + ids_of(marks) for word, (stem, marks) in new.items() if marks}
         ids = b"".join([known[word] if word in known else fresh[word] for word in words])
         if self.size < CACHE_BYTES:
             known.update(fresh)
