@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -147,6 +148,19 @@ def test_packing_keeps_every_piece_and_beats_no_bound():
     assert np.bincount(child, lengths).max() <= packing.CAPACITY
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of vocabularies")
+def test_words_coded_in_parts_equal_whole_texts(odd_texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, by_word = Tokenizer.from_file(path), packing.WordIds(path)
+    marks = "don't, I'LL! x'. ,x' 's, a\u2260 \u00bb,\u00ab 3.14%), U.S.A. ... \u00c9COLE, H\u0331, h\u0331! \x01, a\x01. _a_"
+    special = "<|endoftext|>, <|ENDOFTEXT|> A<|startoftext|>"
+    for text in [*odd_texts, marks, special, marks]:
+        expected = whole.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(by_word((text or "").encode()), "<u4").tolist() == expected
+
+
 def test_block_max_search_is_exact():
     rng = np.random.default_rng(2)
     space = (rng.random((500, 30)) * (rng.random((500, 30)) < 0.2)).astype(np.float32)
