@@ -104,6 +104,25 @@ def test_repeated_lines_stay_once(spark):
     assert dict(rest.select("doc_id", "text").collect()) == {0: texts[0], 1: "x y z", 2: "last", 3: None, 4: "", 5: "\n"}
 
 
+def test_edited_lines_are_found_as_by_comparing_all(spark):
+    rng = random.Random(8)
+    lines = [prose(100 + k, words) for k, words in enumerate([12, 20, 40, 100] * 15)]
+    edited = []
+    for line in lines:
+        words = line.split(" ")
+        for k in rng.sample(range(len(words)), max(1, len(words) // 20)):
+            words[k] = "other"
+        edited.append(" ".join(words))
+    both = lines + edited
+    near = {
+        b for a, b in combinations(range(len(both)), 2) if 10 * edit_distance(both[a], both[b]) <= max(len(both[a]), len(both[b]))
+    }
+    assert len(near) > 50
+    rest = without_repeated_lines(table(spark, both)).where("text = ''")
+    found = {row.doc_id for row in rest.collect()}
+    assert found <= near and len(found) >= 0.97 * len(near)
+
+
 def test_quality_rules(spark, odd_texts):
     shouted, listed = prose(7, 80).upper(), prose(8, 80).replace(" ", " | ")
     docs = table(spark, [*odd_texts, shouted, listed, "again and again " * 40])
