@@ -104,6 +104,15 @@ def test_repeated_lines_stay_once(spark):
     assert dict(rest.select("doc_id", "text").collect()) == {0: texts[0], 1: "x y z", 2: "last", 3: None, 4: "", 5: "\n"}
 
 
+def test_lines_of_documents_that_share_an_id(spark):
+    line = prose(5, 40)
+    rows = [(1, line), (2, f"{line}\nkept"), (2, "first\nsecond"), (None, f"third\n{line}"), (None, "fourth\nfifth")]
+    rest = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = sorted(row.text for row in rest.collect())
+    # The occurrence without an id comes first and stays.
+    assert texts == sorted(["", "kept", "first\nsecond", f"third\n{line}", "fourth\nfifth"])
+
+
 def test_edited_lines_are_found_as_by_comparing_all(spark):
     rng = random.Random(8)
     lines = [prose(100 + k, words) for k, words in enumerate([12, 20, 40, 100] * 15)]
