@@ -1,4 +1,4 @@
-"""Toxicity by the nearest labelled examples, found exactly with a block-max inverted index."""
+"""Toxicity by the nearest labelled examples, found exactly over all of their terms."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,9 @@ from tallystream.llm.words import Block, blocks
 from tallystream.session import materialize
 
 EXAMPLES = 12_000  # labelled documents to learn from, at most
-TERMS = 1000  # words and word beginnings that tell the labels apart best, at most
-LEAST_CHI_SQUARED = 15.0
 STEM_BYTES = 4
-POSTING_BLOCK = 64
-BLOCKS_AT_ONCE = 16
+FREQUENT = 32  # terms in one of so many examples make a matrix, the others have postings
+TEXTS_AT_ONCE = 64
 NEIGHBOURS = 15
 CALIBRATION = 2000  # examples that are judged by the others, at most
 PRIOR_WEIGHT = 0.2  # similarity that the share of toxic examples counts for in every vote
@@ -56,40 +55,57 @@ def term_counts(block: Block, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return code // len(terms), code % len(terms), count
 
 
-class BlockMaxIndex:
-    """Weights of the examples by term, in blocks of examples with the largest weight of each block.
+class ExampleIndex:
+    """Weights of all terms of the examples, to compare texts with every example at once."""
 
-    With at most ``TERMS`` terms, a block holds the postings of every term side by side.
-    """
-
-    def __init__(self, vectors: np.ndarray):
-        padding = -len(vectors) % POSTING_BLOCK
-        parts = np.pad(vectors, ((0, padding), (0, 0))).reshape(-1, POSTING_BLOCK, vectors.shape[1])
-        self.most = parts.max(1)
-        self.longest = np.sqrt((parts**2).sum(2)).max(1)  # bounds a cosine too, where many examples are alike
-        self.postings = np.ascontiguousarray(parts.transpose(0, 2, 1))
+    def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, n_examples: int, n_terms: int):
+        self.n_examples = n_examples
+        frequent = np.bincount(term, minlength=n_terms) * FREQUENT >= n_examples
+        self.row = np.where(frequent, frequent.cumsum() - 1, -1)
+        own = frequent[term]
+        self.matrix = np.zeros((frequent.sum(), n_examples), np.float32)
+        self.matrix[self.row[term[own]], example[own]] = weight[own]
+        example, term, weight = example[~own], term[~own], weight[~own]
+        order = np.argsort(term, kind="stable")
+        self.examples, self.weights = example[order], weight[order]
+        self.starts = np.append(0, np.bincount(term, minlength=n_terms).cumsum())
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine, exactly; which of equally near ones is open.
+    def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n_texts: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the up to ``k`` examples of largest positive cosine and these cosines.
 
-        Blocks are read from the largest bound down, until no bound can beat the k-th best.
+        ``text`` is sorted; which of equally near examples are taken is open.
         """
-        bounds = np.minimum(self.most[:, terms] @ weights, self.longest * np.sqrt((weights**2).sum()))
-        ids, scores = np.zeros(0, int), np.zeros(0, np.float32)
-        order = np.argsort(-bounds, kind="stable")
-        for at in range(0, len(order), BLOCKS_AT_ONCE):
-            parts = order[at : at + BLOCKS_AT_ONCE]
-            least = scores[-1] + 1e-6 if len(scores) == k else 0
-            parts = parts[bounds[parts] > least]
-            if not len(parts):
-                break
-            own = np.matmul(weights, self.postings[parts[:, None], terms])
-            block, place = np.nonzero(own > least)
-            ids = np.concatenate([ids, parts[block] * POSTING_BLOCK + place])
-            scores = np.concatenate([scores, own[block, place]])
-            best = np.argsort(-scores, kind="stable")[:k]
-            ids, scores = ids[best], scores[best]
-        return ids, scores
+        for first in range(0, n_texts, TEXTS_AT_ONCE):
+            n = min(TEXTS_AT_ONCE, n_texts - first)
+            part = slice(*np.searchsorted(text, [first, first + n]))
+            texts, terms, weights = text[part] - first, term[part], weight[part]
+            rows = self.row[terms]
+            frequent = rows >= 0
+            own = np.zeros((n, len(self.matrix)), np.float32)
+            own[texts[frequent], rows[frequent]] = weights[frequent]
+            texts, terms, weights = texts[~frequent], terms[~frequent], weights[~frequent]
+            sizes = self.starts[terms + 1] - self.starts[terms]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - (sizes.cumsum() - sizes), sizes)
+            pairs = np.repeat(texts * self.n_examples, sizes) + self.examples[at]
+            cosines = np.bincount(pairs, np.repeat(weights, sizes) * self.weights[at], n * self.n_examples)
+            cosines = cosines.reshape(n, self.n_examples) + own @ self.matrix
+            most = min(k, self.n_examples)
+            best = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
+            for ids, row in zip(best, cosines, strict=True):
+                ids = ids[np.argsort(-row[ids], kind="stable")]
+                ids = ids[row[ids] > 0]
+                yield ids, row[ids]
+
+
+def tells_labels(clean: np.ndarray, toxic: np.ndarray, clean_n: int, toxic_n: int) -> np.ndarray:
+    """By how many standard deviations each term's toxic texts differ from their expected number.
+
+    One text less is counted, so that a term of a single text tells nothing.
+    """
+    share = toxic_n / max(1, clean_n + toxic_n)
+    both = clean + toxic
+    spread = np.sqrt(both * share * (1 - share) * (1 - both / (clean_n + toxic_n + 1)))
+    return np.maximum(0, np.abs(toxic - share * both) - 1) / np.maximum(spread, 1e-9)
 
 
 def best_cut(votes: np.ndarray, marks: np.ndarray) -> float:
@@ -109,37 +125,30 @@ def toxicity_scores(
 ) -> DataFrame:
     """Score every document from 0 to 1 by the labels of its nearest examples.
 
-    From at most ``EXAMPLES`` labelled rows for which ``learn`` holds, up to ``TERMS`` words
-    and word beginnings of the largest chi-squared values become the vector space; their document
-    frequencies come from all texts.  The nearest examples by exact TF-IDF cosine vote with
-    their similarity, against a small weight for the share of toxic examples.  Votes are
-    scaled so that 0.5 is the cut that best tells the examples apart when the others judge them.
+    At most ``EXAMPLES`` labelled rows for which ``learn`` holds are the examples.  All their words
+    and word beginnings make the vector space; document frequencies come from all texts, and
+    terms that tell the labels apart weigh more.  The nearest examples by exact cosine of these
+    TF-IDF weights vote with their similarity, against a small weight for the share of toxic
+    examples.  Votes are scaled so that 0.5 is the cut that best tells
+    the examples apart when the others judge them.
 
     Returns the id, ``score`` and ``evidence``: similarity and label of the three nearest
-    examples.  Null, empty and unlike texts get the share of toxic examples among texts
-    without any of the terms.
+    examples.  Null and empty texts, and those without a word of any example, get the share of
+    toxic examples among empty ones.
     """
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     sample = labelled_sample(docs.withColumnRenamed(text_col, "text"), labels, label, learn, EXAMPLES, id_col)
     sample = materialize(sample, "labelled-texts")
     totals = dict(sample.groupBy("label").count().collect())
     clean_n, toxic_n = totals.get(0, 0), totals.get(1, 0)
-    # Chi-squared of a term against the label, from its four counts.
-    a, b = F.col("toxic"), F.col("clean")
-    every = clean_n + toxic_n
-    apart = F.pow(a * (clean_n - b) - b * (toxic_n - a), F.lit(2.0)) / ((a + b) * (every - a - b) + 1.0)
-    apart = apart * (every / max(1.0, float(clean_n) * toxic_n))
-    chosen = (
-        sample.mapInArrow(_term_labels, "term long, clean long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(apart >= LEAST_CHI_SQUARED)
-        .orderBy(apart.desc(), "term")
-        .limit(TERMS)
-        .select("term")
-        .collect()
-    )
-    terms = np.sort(np.array([row.term for row in chosen], np.int64).view(np.uint64)) if chosen else np.zeros(1, np.uint64)
+    found = sample.mapInArrow(_term_labels, "term long, clean long, toxic long").groupBy("term")
+    found = found.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow()
+    terms, clean, toxic = (found[c].to_numpy() for c in ("term", "clean", "toxic"))
+    order = np.argsort(terms.view(np.uint64))
+    telling = tells_labels(clean[order], toxic[order], clean_n, toxic_n)
+    terms = terms[order].view(np.uint64)
+    if not len(terms):
+        terms, telling = np.zeros(1, np.uint64), np.zeros(1)
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = np.zeros(len(terms), np.int64), 0
@@ -147,54 +156,66 @@ def toxicity_scores(
             for block in blocks(batch.column(0)):
                 found += np.bincount(term_counts(block, terms)[1], minlength=len(terms))
                 rows += block.n_texts
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(terms) + 1)), pa.array(np.append(found, rows))], ["term", "n"])
+        found = np.append(found, rows)
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], ["term", "n"])
 
-    counts = dict(texts.select("text").mapInArrow(document_counts, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
-    idf = np.log((1 + counts.get(len(terms), 0)) / (1 + np.array([counts.get(k, 0) for k in range(len(terms))]))) + 1
+    summed = texts.select("text").mapInArrow(document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(terms) + 1)
+    counts[summed["term"].to_numpy()] = summed["n"].to_numpy()
+    worth = (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1) * (1 + telling)
 
-    def vectors(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def vectors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, term and weight of all terms of the texts; each text's weights have the norm 1."""
         text, term, count = term_counts(block, terms)
-        weight = ((1 + np.log(count)) * idf[term]).astype(np.float32)
-        cuts = np.searchsorted(text, np.arange(block.n_texts + 1))
-        for k in range(block.n_texts):
-            own = weight[cuts[k] : cuts[k + 1]]
-            yield term[cuts[k] : cuts[k + 1]], own / max(1e-9, float(np.sqrt((own**2).sum())))
+        weight = (1 + np.log(count)) * worth[term]
+        norms = np.sqrt(np.bincount(text, weight**2, block.n_texts))
+        return text, term, (weight / norms[text]).astype(np.float32)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
-                own = list(vectors(block))
-                columns = [pa.array([v[0] for v in own], pa.list_(pa.int64())), pa.array([v[1] for v in own], pa.list_(pa.float32()))]
+                text, term, weight = vectors(block)
+                cuts = pa.array(np.searchsorted(text, np.arange(block.n_texts + 1)), pa.int32())
+                columns = [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (term.astype(np.int32), weight)]
                 yield pa.RecordBatch.from_arrays([*columns, batch.column(1).slice(block.first, block.n_texts)], ["terms", "weights", "label"])
 
-    rows = sample.mapInArrow(examples, "terms array<long>, weights array<float>, label int").collect()
-    plain = [row.label for row in rows if not row.terms]
-    rows = [row for row in rows if row.terms]
-    marks = np.array([row.label for row in rows], float)
+    rows = sample.mapInArrow(examples, "terms array<int>, weights array<float>, label int").toArrow().combine_chunks()
+    sizes = pc.list_value_length(rows["terms"]).to_numpy()
+    labels_found = rows["label"].to_numpy()
+    plain, marks = labels_found[sizes == 0], labels_found[sizes > 0].astype(float)
+    sizes = sizes[sizes > 0]
+    postings = (
+        np.repeat(np.arange(len(marks), dtype=np.int32), sizes),
+        pc.list_flatten(rows["terms"]).to_numpy(),
+        pc.list_flatten(rows["weights"]).to_numpy(),
+    )
     prior = toxic_n / max(1, toxic_n + clean_n)
-    unlike = (sum(plain) + prior) / (len(plain) + 1)
-    space = np.zeros((len(rows), len(terms)), np.float32)
-    for k, row in enumerate(rows):
-        space[k, row.terms] = row.weights
-    index = BlockMaxIndex(space) if rows else None
+    unlike = (plain.sum() + prior) / (len(plain) + 1)
 
     def vote(ids: np.ndarray, near: np.ndarray) -> float:
         return float(((near * marks[ids]).sum() + PRIOR_WEIGHT * prior) / (near.sum() + PRIOR_WEIGHT))
 
-    judged = range(0, len(rows), 1 + len(rows) // CALIBRATION)
-    own_votes = []
-    for k in judged:
-        row = rows[k]
-        ids, near = index.nearest(np.array(row.terms), np.array(row.weights, np.float32), NEIGHBOURS + 1)
-        own_votes.append(vote(ids[ids != k], near[ids != k]))
-    cut = best_cut(np.array(own_votes), marks[judged]) if rows else 0.5
+    cut = 0.5
+    if len(marks):
+        judged = np.arange(0, len(marks), 1 + len(marks) // CALIBRATION)
+        place = np.full(len(marks), -1)
+        place[judged] = np.arange(len(judged))
+        own = place[postings[0]] >= 0
+        index = ExampleIndex(*postings, len(marks), len(terms))
+        near = index.nearest(place[postings[0][own]], postings[1][own], postings[2][own], len(judged), NEIGHBOURS + 1)
+        votes = [vote(ids[ids != k], cosines[ids != k]) for k, (ids, cosines) in zip(judged, near, strict=True)]
+        cut = best_cut(np.array(votes), marks[judged])
+        del index
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = ExampleIndex(*postings, len(marks), len(terms)) if len(marks) else None
+        nothing = np.zeros(0, int), np.zeros(0)
         for batch in batches:
             for block in blocks(batch.column(1)):
                 scores, evidence = [], []
-                for found, weights in vectors(block):
-                    ids, near = index.nearest(found, weights, NEIGHBOURS) if index and len(found) else ((), np.zeros(0))
+                found = index.nearest(*vectors(block), block.n_texts, NEIGHBOURS) if index else [nothing] * block.n_texts
+                for ids, near in found:
                     votes = vote(ids, near) if len(near) else unlike
                     scores.append(float(np.interp(votes, [0, cut, 1], [0, 0.5, 1])))
                     evidence.append([{"similarity": float(s), "label": int(marks[i])} for i, s in zip(ids[:3], near[:3], strict=True)])

@@ -22,7 +22,7 @@ from tallystream.llm.mixing import mix_sources, source_targets
 from tallystream.llm.near_dedup import near_duplicates, without_near_duplicates
 from tallystream.llm.quality_knn import quality_scores
 from tallystream.llm.quality_rules import apply_rules, quality_report
-from tallystream.llm.toxicity import BlockMaxIndex, toxicity_scores
+from tallystream.llm.toxicity import ExampleIndex, toxicity_scores
 from tallystream.llm.warc_revisits import resolve_revisits
 from tallystream.llm.words import blocks
 
@@ -189,15 +189,29 @@ def test_words_coded_in_parts_equal_whole_texts(odd_texts):
         assert np.frombuffer(by_word((text or "").encode()), "<u4").tolist() == expected
 
 
-def test_block_max_search_is_exact():
+def test_example_search_is_exact():
     rng = np.random.default_rng(2)
-    space = (rng.random((500, 30)) * (rng.random((500, 30)) < 0.2)).astype(np.float32)
-    index = BlockMaxIndex(space)
-    for _ in range(50):
-        terms = np.sort(rng.choice(30, 4, replace=False))
-        weights = rng.random(4).astype(np.float32)
-        _, scores = index.nearest(terms, weights, 10)
-        assert scores == pytest.approx(np.sort(space[:, terms] @ weights)[::-1][: len(scores)], abs=1e-5)
+    space = (rng.random((500, 30)) * (rng.random((500, 30)) < np.linspace(0.005, 0.2, 30))).astype(np.float32)
+    index = ExampleIndex(*np.nonzero(space), space[space > 0], *space.shape)
+    assert 0 < len(index.matrix) < 30
+    texts = np.repeat(np.arange(100), 4)
+    terms = np.concatenate([np.sort(rng.choice(30, 4, replace=False)) for _ in range(100)])
+    weights = rng.random(400).astype(np.float32)
+    found = list(index.nearest(texts, terms, weights, 100, 10))
+    assert len(found) == 100
+    for k, (ids, scores) in enumerate(found):
+        every = space[:, terms[texts == k]] @ weights[texts == k]
+        best = np.sort(every)[::-1][:10]
+        assert scores == pytest.approx(best[best > 0], abs=1e-5) and scores == pytest.approx(every[ids], abs=1e-5)
+
+
+def test_rare_toxic_words_count(spark):
+    # Made-up insults, each in two texts only: one to learn from and one to judge.
+    texts = [f"{k // 2}x{k // 2} {prose(k, 5)}" if k < 40 else prose(k, 30) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k < 40)) for k in range(400)], "doc_id long, toxic int")
+    rows = toxicity_scores(table(spark, texts), labels, (F.col("doc_id") >= 40) | (F.col("doc_id") % 2 == 0)).collect()
+    nearest = {r.doc_id: r.evidence[0].label for r in rows if r.doc_id < 40 and r.doc_id % 2}
+    assert len(nearest) == 20 and all(nearest.values())
 
 
 def test_classifiers_tell_held_out_documents(spark):
