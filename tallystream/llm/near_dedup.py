@@ -74,7 +74,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns the id, ``n_shingles``, ``component_id`` (smallest id of the group) and ``kept``.
     Documents without words or text have no shingles and stay alone.  Rows that repeat an id
-    get equal results.  Other columns are ignored.
+    get equal results, and a null id gets a null ``kept``.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = materialize(
@@ -119,6 +119,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each near-duplicate group, with all its columns."""
-    kept = materialize(near_duplicates(docs, id_col, text_col).where("kept").select(id_col).distinct(), "kept-ids")
-    return rows_of(docs, id_col, kept)
+    """One document of each near-duplicate group, with all its columns.
+
+    Documents without an id are compared too, each as one of its own; one with an id stays
+    before them.
+    """
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    columns = (row, docs[id_col].cast("long").alias("key"), docs[text_col].alias("text"))
+    # Keys are written, so that each reading finds the same; they are larger than usual ids.
+    own_key = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 2) + F.lit(1 << 62)
+    nameless = materialize(docs.where(docs[id_col].isNull()).select(row, own_key.alias("key"), docs[text_col].alias("text")), "documents-without-id")
+    keyed = docs.where(docs[id_col].isNotNull()).select(*columns).union(nameless)
+    kept = materialize(near_duplicates(keyed, "key", "text").where("kept").select("key").distinct(), "kept-ids")
+    return rows_of(keyed, "key", kept).select("row.*")

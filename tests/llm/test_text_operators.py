@@ -80,6 +80,12 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts):
     assert rest.columns == docs.columns and rest.count() == len(set(group))
 
 
+def test_documents_without_an_id_are_compared(spark):
+    rows = [(1, prose(1, 50)), (None, prose(1, 50)), (None, prose(2, 50)), (None, prose(2, 50)), (None, prose(3, 50)), (None, None)]
+    rest = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, rest)) == sorted(str(r) for r in spark.createDataFrame([rows[k] for k in (0, 2, 4, 5)], "doc_id long, text string").collect())
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
