@@ -173,21 +173,22 @@ DAY_MS = 86_400_000
 def ad_day_features(accepted: DataFrame, end_ms: int, history_days: int) -> DataFrame:
     """Per ad and day back from ``end_ms`` (0 is the last 24 hours): clicks and what led to them.
 
-    Every ad has a row for each day since its first click in the history, with 0 clicks where
-    it had none.  ``next_clicks`` are those of the following day.
+    Every ad has a row for each of the last ``history_days`` since its first click, with 0 clicks
+    where it had none.  ``next_clicks`` are those of the following day.
     """
     age_ms = F.lit(end_ms) - F.col("ts")
     age = F.when(age_ms <= 0, 0).otherwise(F.floor((age_ms - 1) / DAY_MS)).cast("int")
     daily = (
-        accepted.select("adid", age.alias("days_ago"), F.pmod(age_ms - 1, F.lit(DAY_MS)).alias("before_end"))
-        .where(F.col("days_ago") < history_days)
+        accepted.select("adid", F.least(age, F.lit(history_days)).alias("days_ago"), F.pmod(age_ms - 1, F.lit(DAY_MS)).alias("before_end"))
         .groupBy("adid", "days_ago")
         .agg(
             F.count(F.lit(1)).alias("clicks"),
             F.count(F.when(F.col("before_end") < DAY_MS // 4, 1)).alias("clicks_last_6h"),
         )
     )
-    every = daily.groupBy("adid").agg(F.max("days_ago").alias("first")).select(
+    # Older clicks only tell that the ad was there before.
+    first = F.least(F.max("days_ago"), F.lit(history_days - 1)).alias("first")
+    every = daily.groupBy("adid").agg(first).select(
         "adid", F.explode(F.sequence(F.lit(0), F.col("first"))).alias("days_ago")
     )
     by_day = Window.partitionBy("adid").orderBy(F.col("days_ago").desc())

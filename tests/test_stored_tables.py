@@ -75,6 +75,15 @@ def test_reach_estimate_stays_within_five_percent(spark):
     assert both.where(wrong).count() == 0
 
 
+def test_idle_ads_have_a_forecast(spark):
+    day = 86_400_000
+    clicks = [("busy", day * k + n) for k in range(100, 112) for n in range(k % 3 + 1)] + [("idle", day)]
+    accepted = spark.createDataFrame(clicks, "adid string, ts long").withColumn("arrival_ts", F.timestamp_millis("ts"))
+    found = {row.adid: row for row in models.next_day_forecast(accepted).collect()}
+    assert set(found) == {"busy", "idle"}
+    assert found["idle"].last_day_clicks == 0 and found["idle"].forecast_clicks < found["busy"].forecast_clicks
+
+
 def test_forecast_beats_the_average_of_all_ads(spark):
     accepted = ClickInputs(spark, data_dir("sf0.01")).accepted
     forecast = models.next_day_forecast(accepted)
