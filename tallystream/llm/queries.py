@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tallystream.llm.class_ngrams import class_scores
 from tallystream.llm.exact_dedup import exact_duplicates
+from tallystream.llm.importance import importance_draw
 from tallystream.llm.labelled import fold
+from tallystream.llm.lexical_search import ranked_documents
+from tallystream.llm.license_scan import license_notices
 from tallystream.llm.line_dedup import without_repeated_lines
 from tallystream.llm.mixing import mix_sources
 from tallystream.llm.near_dedup import near_duplicates
@@ -77,3 +80,30 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a class bigram model; a fifth is held out from learning."""
     held_out = fold("doc_id", 5) == 1
     return class_scores(_documents(spark, data_dir), ~held_out).withColumn("held_out", held_out)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and its rank if it is drawn for that."""
+    return importance_draw(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return ranked_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, where the common phrases stand, and how sure the surest notice is."""
+    notices = license_notices(_documents(spark, data_dir))
+    phrases = F.filter("notices", lambda n: n["phrase"])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda n: n["label"]))), ",")
+    return notices.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda n: n["start"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda n: n["start"])).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["certainty"])), F.lit(0.0)).alias("score"),
+    )

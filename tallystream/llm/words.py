@@ -22,6 +22,8 @@ BLOCK_BYTES = 2 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 CHARACTERS = ~SPACE & ((np.arange(256) & 0xC0) != 0x80)  # first bytes of code points in words
+LETTERS_AND_DIGITS = np.arange(256) >= 128  # and every byte of a non-ASCII character
+LETTERS_AND_DIGITS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -115,8 +117,11 @@ class Block:
         return np.diff(total[self.bounds])
 
 
-def blocks(texts: pa.Array) -> Iterator[Block]:
-    """Split the texts of an Arrow string column into blocks; null counts as empty."""
+def blocks(texts: pa.Array, in_word: np.ndarray = ~SPACE) -> Iterator[Block]:
+    """Split the texts of an Arrow string column into blocks; null counts as empty.
+
+    Words are the longest runs of bytes for which ``in_word`` is true.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
@@ -129,7 +134,7 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
         last = min(max(last, first + 1), len(texts))
         own = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
-        inside = ~SPACE[part]
+        inside = in_word[part]
         before, after = np.zeros(len(part), bool), np.zeros(len(part), bool)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         edges = own[(own > 0) & (own < len(part))]
