@@ -33,7 +33,7 @@ def words(text):
 @pytest.fixture(scope="module")
 def odd_texts():
     texts = [prose(k, 5 + 3 * k) for k in range(40)]
-    return [None, "", " \n\t-", "One", "x" * 50_000, "ÀB İ c d K", prose(1, 40_000).upper(), *texts, *texts[20:25], "a-b_c~a a" * 20]
+    return [None, "", " \n\t-", "One", "x" * 50_000, "ÀB İ c\u2028d K", prose(1, 40_000).upper(), *texts, *texts[20:25], "a-b_c~a a" * 20]
 
 
 @pytest.mark.parametrize("longest_run", [1, 2])
@@ -102,7 +102,7 @@ def test_license_notices(spark, odd_texts):
     texts = [
         *odd_texts,
         "Licensed under the\nApache License, Version 2.0. MIT license; Mit-License and mit licenses",
-        "This is free software: GNU Lesser General Public License v2.1 or the MIT License",
+        "This is free software: GNU Lesser General Public License v2.1 or the MIT License",
         "SPDX-License-Identifier: GPL-2.0-only",
         "mit license " * 3000,
         "the general public likes a license",
@@ -123,7 +123,7 @@ def test_license_notices(spark, odd_texts):
 def test_repeated_and_nameless_documents_keep_their_notices(spark):
     docs = spark.createDataFrame([(1, "mit license"), (1, "mit license"), (1, "apache license 2"), (None, "isc license"), (None, None)], "doc_id long, text string")
     rows = license_notices(docs).select("doc_id", F.transform("notices", lambda n: n["label"])).collect()
-    expected = [(1, ["apache", "apache-2.0"]), (1, ["mit"]), (1, ["mit"]), (None, []), (None, ["isc"])]
+    expected = [(1, ["apache", "apache-2.0"]), (1, ["mit"]), (1, ["mit"]), (None, ["isc"]), (None, [])]
     assert sorted(map(tuple, rows), key=repr) == expected
     assert license_notices(docs.limit(0)).count() == 0
 
