@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystream.operators.parse import parse_records
 from tallystream.sources.tables import AREA_CITY_AD_COUNT_SCHEMA, AREA_KEY, RECORD_KEY
 from tallystream.streaming import epochs
+from tallystream.streaming.offsets import CountedRecords
 
 
 class AdditiveCounter:
@@ -57,14 +58,18 @@ def start_area_counter(
     available_now: bool = False,
     trigger_seconds: int = 3,
 ) -> StreamingQuery:
-    """Count every parsed click of a topic stream into the area/city/ad counter."""
+    """Count every parsed click of a topic stream into the area/city/ad counter, each record once."""
+    counted = CountedRecords(counter.spark, f"{counter.job_dir}/counted_offsets")
+    counted.prepare()
 
     def handle(df: DataFrame, epoch: int) -> None:
-        delta = parse_records(df).groupBy(*AREA_KEY).agg(F.count(F.lit(1)).alias("count"))
-        counter.apply(delta, epoch)
+        batch = df.dropDuplicates(RECORD_KEY).persist()
+        clicks = parse_records(counted.new_records(batch, epoch))
+        counted.add(batch, epoch)
+        counter.apply(clicks.groupBy(*AREA_KEY).agg(F.count(F.lit(1)).alias("count")), epoch)
+        batch.unpersist()
 
-    deduped = records.dropDuplicates(RECORD_KEY)
-    writer = deduped.writeStream.foreachBatch(handle).option(
+    writer = records.writeStream.foreachBatch(handle).option(
         "checkpointLocation", f"{counter.job_dir}/_checkpoint"
     )
     if available_now:

@@ -1,10 +1,8 @@
 """Landing a click topic into a table partitioned by arrival day, each record once.
 
-The file sink of Structured Streaming commits each micro-batch's files atomically in its
-metadata log, so a restart never lands a batch twice.  Repeated deliveries of a record
-are dropped by a streaming de-duplication keyed on the record.  Its keys are kept for good,
-so that a record lands however late it is delivered; on a large topic keep them in Spark's
-RocksDB state store.
+Each micro-batch writes its own folder inside every day it has records of, so a retried one
+replaces what it wrote before.  Records that an earlier micro-batch landed are left out by their
+offsets (see ``offsets``), however late they are delivered again.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystream.sources.tables import RECORD_KEY
+from tallystream.streaming import epochs
+from tallystream.streaming.offsets import CountedRecords
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -37,24 +37,24 @@ def start_landing(
     trigger_seconds: int = 60,
 ) -> StreamingQuery:
     """Start landing topic records (Kafka layout) under ``table_dir``."""
-    landed = (
-        records.dropDuplicates(RECORD_KEY).select(
-            "topic",
-            "kafka_partition",
-            "kafka_offset",
-            "arrival_ts",
-            "key",
-            "value",
-            F.date_format(F.col("arrival_ts"), "yyyy-MM-dd").alias("arrival_date"),
+    counted = CountedRecords(records.sparkSession, f"{checkpoint_dir}/landed_offsets")
+    counted.prepare()
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        batch = df.dropDuplicates(RECORD_KEY).persist()
+        day = F.date_format("arrival_ts", "yyyy-MM-dd")
+        new = counted.new_records(batch, epoch).withColumn("arrival_date", day).withColumn(epochs.EPOCH, F.lit(epoch))
+        (
+            new.select(*LANDED_SCHEMA.fieldNames(), epochs.EPOCH)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("arrival_date", epochs.EPOCH)
+            .parquet(table_dir)
         )
-    )
-    writer = (
-        landed.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("arrival_date")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", table_dir)
-    )
+        counted.add(batch, epoch)
+        batch.unpersist()
+
+    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = (
         writer.trigger(availableNow=True)
         if available_now
@@ -64,6 +64,6 @@ def start_landing(
 
 
 def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The landed table; reading through the sink's log shows only committed files."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(table_dir).select(*LANDED_SCHEMA.fieldNames())
+    """The landed table, without the number of the micro-batch that landed a record."""
+    return spark.read.schema(epochs.with_epoch(LANDED_SCHEMA)).parquet(table_dir).select(*LANDED_SCHEMA.fieldNames())
 
