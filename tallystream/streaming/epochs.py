@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
     return spark.read.schema(with_epoch(schema)).parquet(table_dir)
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(1).where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))
+
+
 def read_epochs(
     spark: SparkSession, table_dir: str, schema: T.StructType, wanted
 ) -> DataFrame:
@@ -48,7 +53,7 @@ def read_epochs(
     """
     paths = [epoch_path(table_dir, e) for e in wanted]
     if not paths:
-        return spark.createDataFrame([], with_epoch(schema))
+        return no_rows(spark, with_epoch(schema))
     return spark.read.schema(with_epoch(schema)).option("basePath", table_dir).parquet(*paths)
 
 

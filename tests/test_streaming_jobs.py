@@ -14,10 +14,12 @@ from tallystream.operators import words
 from tallystream.operators.parse import parse_clicks
 from tallystream.operators.reports import add_to_stored
 from tallystream.operators.state import InsertOnlyTable
+from tallystream.operators.trend import window_trends
 from tallystream.sources import streams
 from tallystream.sources.tables import AREA_KEY, CLICK_LOG_SCHEMA, USER_KEY
 from tallystream.streaming import click_job as job
 from tallystream.streaming import counter_job, landing, queue_jobs, word_jobs
+from tallystream.streaming.daily_totals import DailyTotals, user_bucket
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -206,3 +208,69 @@ def test_late_deliveries_are_kept(spark):
             click_log(spark, delivery).coalesce(1).write.mode("append").parquet(folder)
         landing.start_landing(records, f"{out}/landed", f"{out}/state", available_now=True).awaitTermination()
     assert spark.read.parquet(f"{out}/landed").count() == len(newer) + len(older)
+
+
+def test_topic_partitions_delivered_one_after_the_other(spark, capsys):
+    """Late clicks move a ban to an earlier batch; all tables end as after a single replay."""
+    clicks = [
+        (0, 30, "u1", "a1"), (0, 31, "u2", "a2"), (0, 60, "u1", "a1"), (0, 75, "u1", "a3"), (0, 90, "u2", "a2"), (0, 95, "u3", "a1"),
+        (1, 15, "u1", "a1"), (1, 18, "u1", "a1"), (1, 20, "u2", "a2"), (1, 61, "u2", "a2"), (1, 63, "u3", "a1"), (1, 99, "u3", "a1"),
+    ]
+    log = click_log(spark, [(p, k, s, line(s, user, ad)) for k, (p, s, user, ad) in enumerate(clicks)])
+    none = [spark.createDataFrame([], f"{keys} string, count long") for keys in ("dt string, userid string, adid", "dt string, area string, city string, adid")]
+    listed = spark.createDataFrame([], "userid string")
+    work = scratch()
+    settings = job.ClickJobSettings(job_dir=f"{work}/job", threshold=3, snapshot_every=2)
+    job.seed_click_state(spark, settings, listed, *none)
+    for part in (F.col("kafka_partition") == 0, F.col("kafka_offset") < 9, F.col("kafka_partition") == 1):
+        log.where(part).coalesce(1).write.mode("append").parquet(f"{work}/topic")
+        records = streams.click_records_from_files(spark, f"{work}/topic")
+        job.start_click_job(records, settings, available_now=True).awaitTermination()
+
+    replay = bl.replay(parse_clicks(log), listed, none[0], 3)
+    same = lambda got, want: sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert same(job.blacklist(spark, settings), replay.final_blacklist())
+    assert same(job.accepted_clicks(spark, settings).select("kafka_offset"), replay.accepted.select("kafka_offset"))
+    assert same(job.user_totals(spark, settings), add_to_stored(none[0], replay.accepted, USER_KEY))
+    assert same(job.area_totals(spark, settings), add_to_stored(none[1], replay.accepted, AREA_KEY))
+    assert same(job.batch_counts(spark, settings), replay.accepted.groupBy("batch_id").count())
+    assert job.epochs.read_table(spark, settings.table("withdrawn"), job.CLICK_SCHEMA).count() > 0
+
+
+def test_every_batch_of_a_micro_batch_gets_its_trend(spark, capsys):
+    log = sample_clicks(spark)
+    listed, users, areas = (spark.createDataFrame([], s) for s in ("userid string", job.USER_AD_COUNT_SCHEMA, job.AREA_CITY_AD_COUNT_SCHEMA))
+    work = scratch()
+    settings = job.ClickJobSettings(job_dir=f"{work}/job", trend_length_ms=6_000)
+    job.seed_click_state(spark, settings, listed, users, areas)
+    wanted = {(int(r.window_end.timestamp()) // 3 - 1, r.adid, r.series) for r in window_trends(parse_clicks(log), 6_000).collect()}
+    for epoch, (low, high) in enumerate([(0, 9), (9, 100)]):
+        part = log.where((F.col("arrival_ts") >= at(low)) & (F.col("arrival_ts") < at(high)))
+        part.coalesce(1).write.mode("append").parquet(f"{work}/topic")
+        records = streams.click_records_from_files(spark, f"{work}/topic")
+        capsys.readouterr()
+        job.start_click_job(records, settings, available_now=True).awaitTermination()
+        first, last = (int(at(s).timestamp()) // 3 for s in ((0, 7), (9, 16))[epoch])
+        trends = {tuple(r) for r in job.current_trends(spark, settings, epoch, first, last).collect()}
+        assert trends == {t for t in wanted if first <= t[0] <= last} and len({b for b, *_ in trends}) == 3
+        assert all(f"batch {b}\n" in capsys.readouterr().out for b in {last})
+
+
+def test_a_micro_batch_reads_only_totals_of_its_days_and_users(spark):
+    rows = [(f"2026-03-{d:02d}", f"u{u}", "a", d + u) for d in range(1, 9) for u in range(40)]
+    schema = "dt string, userid string, adid string, count long"
+    table = DailyTotals(spark, f"{scratch()}/changes", f"{scratch()}/saved", 2)
+    table.seed(spark.createDataFrame(rows, schema))
+    expected = {r[:3]: r[3] for r in rows}
+    bucket = spark.range(1).select(user_bucket(F.lit("u7"))).first()[0]
+    for epoch in range(6):
+        before = table.before(epoch, ["2026-03-02", "2026-03-05"], [bucket])
+        got = {tuple(r)[:3]: r[3] for r in before.collect()}
+        assert got == {k: v for k, v in expected.items() if k in got} and {("2026-03-02", "u7", "a"), ("2026-03-05", "u7", "a")} <= set(got)
+        changes = [("2026-03-02", "u7", "a", 1), (f"2026-03-{9 + epoch:02d}", "u7", "a", 5)]
+        job.epochs.write_epoch(spark.createDataFrame(changes, schema), table.changes_dir, epoch)
+        table.save_if_due(epoch)
+        for *key, n in changes:
+            expected[tuple(key)] = expected.get(tuple(key), 0) + n
+    scans = [p for p in before._jdf.queryExecution().executedPlan().toString().splitlines() if "bucket" in p and "PartitionFilters" in p]
+    assert scans and all("dt#" in p.split("PartitionFilters")[1] and "bucket#" in p.split("PartitionFilters")[1] for p in scans)
