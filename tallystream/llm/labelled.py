@@ -24,4 +24,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
         .limit(most)
     )
-    return docs.join(F.broadcast(chosen), docs[id_col] == chosen["labelled_id"]).select(docs["text"].alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("text_id"), "text")
+    return texts.join(F.broadcast(chosen), F.col("text_id") == F.col("labelled_id")).select("text", "label")

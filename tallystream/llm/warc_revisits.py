@@ -28,7 +28,9 @@ def canonical_url(url: Column) -> Column:
     Scheme, user, fragment, default port and an empty path's slash make no difference, and the
     host is lower-cased.  Anything that isn't an http address stays as it is.
     """
-    address = r"(?i)^https?://(?:[^/?#@]*@)?([^/?#:]*)(?::(?:80|443)?(?=[/?#]|$))?(:\d+)?/?([^#]*)(?:#.*)?$"
+    address = r"(?i)^https?://(?:[^/?#@]*@)?([^/?#:]*)(?::(?=[/?#]|$))?(:\d+)?/?([^#]*)(?:#.*)?$"
+    for scheme, port in (("http", 80), ("https", 443)):
+        url = F.regexp_replace(url, rf"(?i)^({scheme}://[^/?#]*):{port}(?=[/?#]|$)", "$1")
     host = F.lower(F.regexp_extract(url, address, 1))
     rest = F.concat(F.regexp_extract(url, address, 2), F.lit("/"), F.regexp_extract(url, address, 3))
     return F.when(host != "", F.concat(host, rest)).otherwise(url)
@@ -52,6 +54,8 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 3600) -> DataFrame
     over as many tasks as it has blocks.  Payloads aren't copied: ``payload_id`` names the
     record that holds them.
 
+    Records stored more than once count as one response; each stored revisit gives a row.
+
     Returns a row for each revisit: ``record_id``, ``url``, ``captured``, ``payload_id``,
     ``outcome`` and ``headers``.  The outcome is ``resolved``, ``changed`` (the entity tags, or
     without them the modification dates, differ), ``unverified`` (no validator on both sides;
@@ -71,9 +75,10 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 3600) -> DataFrame
     lasts = lasts.withColumn("carried", F.max("last").over(previous)).drop("last")
     found = within.join(lasts, ["page", "block"]).select(
         F.col("record_id").alias("found_for"), F.coalesce("source", "carried")["record_id"].alias("source_id")
-    )
+    ).dropDuplicates(["found_for"])
 
     full = records.where("NOT coalesce(revisit, false)").select(F.col("record_id").alias("source_id"), _lowered(F.col("headers")).alias("stored"))
+    full = full.dropDuplicates(["source_id"])
     own = records.where("revisit").select("record_id", "url", "captured", _lowered(F.col("headers")).alias("sent"))
     tag = lambda side: F.regexp_replace(F.col(side)["etag"], "^W/", "")
     same = F.coalesce(tag("sent") == tag("stored"), F.col("sent")["last-modified"] == F.col("stored")["last-modified"])
