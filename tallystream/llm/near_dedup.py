@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.llm.grouping import linked_groups, rows_of
@@ -21,6 +21,8 @@ WIDTH = 2
 # happens once in 20,000 pairs.
 LEAST_AGREEING = 9
 
+SKETCH_WORDS = 8  # 64 bits each
+
 _FACTORS = np.random.default_rng(75).integers(1, 2**63, COLLECTIONS * WIDTH, dtype=np.uint64) | np.uint64(1)
 _SEEDS = np.random.default_rng(76).integers(1, 2**63, 2, dtype=np.uint64)
 
@@ -52,12 +54,23 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of 512 parts of a set: whether the part has an odd number of shingles.
+
+    Each shingle that only one of two sets has changes one bit, so the sketches differ in no more
+    bits than the sets do in shingles.
+    """
+    bits = np.bincount((mix(shingles) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(1)):
-            sets = [s.view(np.int64) for s in shingle_sets(block)]
+            sets = list(shingle_sets(block))
             ids = batch.column(0).slice(block.first, block.n_texts)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+            columns = ([x.view(np.int64) for x in rows] for rows in (sets, map(parity_sketch, sets)))
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["id", "shingles", "sketch"])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,26 +104,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     stored: list[DataFrame] = []
 
-    def verify(pairs: DataFrame, ids: DataFrame) -> DataFrame:
-        if not stored:
-            stored.append(materialize(rows_of(texts, "id", ids).dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles array<long>"), "shingle-sets"))
+    def traits(ids: DataFrame) -> DataFrame:
+        sets = texts.mapInArrow(_sets, "id long, shingles array<long>, sketch array<long>")
+        stored.append(materialize(rows_of(sets, "id", ids).dropDuplicates(["id"]), "shingle-sets"))
+        words = (F.col("sketch")[k].alias(f"w{k}") for k in range(SKETCH_WORDS))
+        return stored[0].select("id", F.struct(F.size("shingles").alias("size"), *words).alias("traits"))
+
+    def may_link(one: Column, two: Column) -> Column:
+        # Sets of a similarity of s differ in (1 - s) / (1 + s) of the sum of their sizes.
+        differing = sum(F.bit_count(one[f"w{k}"].bitwiseXOR(two[f"w{k}"])) for k in range(SKETCH_WORDS))
+        return (100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (one["size"] + two["size"])
+
+    def verify(pairs: DataFrame) -> DataFrame:
         side = lambda name, table, column: table.select(F.col("id").alias(name), F.col(column).alias(f"{column}_{name}"))
         agreeing = F.aggregate(F.zip_with("minima_a", "minima_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        likely = (
-            pairs.join(side("a", items, "minima"), "a")
-            .join(side("b", items, "minima"), "b")
-            .where(agreeing >= LEAST_AGREEING)
-            .select("a", "b")
-        )
+        likely = pairs.join(side("a", items, "minima"), "a").join(side("b", items, "minima"), "b").where(agreeing >= LEAST_AGREEING)
         both = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return (
-            likely.join(side("a", stored[0], "shingles"), "a")
+            likely.select("a", "b")
+            .join(side("a", stored[0], "shingles"), "a")
             .join(side("b", stored[0], "shingles"), "b")
             .where(100 * both >= SIMILARITY * (F.size("shingles_a") + F.size("shingles_b") - both))
             .select("a", "b")
         )
 
-    groups = linked_groups(keys, verify).withColumnRenamed("id", "class_id")
+    groups = linked_groups(keys, traits, may_link, verify).withColumnRenamed("id", "class_id")
     classes = classes.join(groups, "class_id", "left").select(*same, F.coalesce("component", "class_id").alias("component"))
     component = F.coalesce("component", "id")
     return signed.drop("minima").join(classes, same, "left").select(
