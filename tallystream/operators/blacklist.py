@@ -48,7 +48,10 @@ def running_totals(clicks: DataFrame, listed: DataFrame, stored: DataFrame) -> D
     Users already listed are left out: their clicks are never counted.  ``stored`` holds
     one row per key with the count stored before the stream.
     """
-    per_batch = key_batch_counts(clicks).join(listed.select("userid"), "userid", "left_anti")
+    # An anti-join would be moved below the removal of repeated records, which could then not be
+    # shared with other readers of the clicks.
+    flagged = listed.select("userid", F.lit(True).alias("listed"))
+    per_batch = key_batch_counts(clicks).join(flagged, "userid", "left").where("listed IS NULL").drop("listed")
     with_stored = per_batch.join(
         stored.select(*USER_KEY, F.col("count").alias("stored")), USER_KEY, "left"
     )

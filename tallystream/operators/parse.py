@@ -106,7 +106,7 @@ def parse_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
         F.get(F.col("_parts"), 2).alias("city"),
         F.get(F.col("_parts"), 3).alias("userid"),
         F.get(F.col("_parts"), 4).alias("adid"),
-    )
+    ).where("userid IS NOT NULL")  # always true; joins by user would add it to some readers' plans only
 
 
 def parse_clicks(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions.clicks import batch_of
-from tallystream.operators import audit, blacklist as bl, reports
+from tallystream.operators import audit, blacklist as bl, repair, reports
 from tallystream.operators.parse import CLICK_COLUMNS
 from tallystream.operators.state import InsertOnlyTable
 from tallystream.plans.inputs import ClickInputs
@@ -32,6 +32,12 @@ def parsed_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return ClickInputs(spark, base_dir).clicks.select(*CLICK_COLUMNS)
 
 
+def repaired_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks recovered from lines that strict parsing rejects or misreads, to restate totals."""
+    inputs = ClickInputs(spark, base_dir)
+    return repair.repaired_clicks(inputs.log, inputs.cities, inputs.table("ad_catalog"))
+
+
 def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine table of the distinct records whose line cannot be parsed, with the reason."""
     return materialize(ClickInputs(spark, base_dir).rejects, "click-rejects")

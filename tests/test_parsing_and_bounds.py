@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import reports, trend
 from tallystream.operators.parse import click_parse_rejects, parse_clicks
+from tallystream.operators.repair import repaired_clicks
 from tallystream.plans import click_queries as cq
+from tallystream.plans.inputs import ClickInputs
 from tallystream.sources.tables import CLICK_LOG_SCHEMA
 
 from conftest import data_dir, duck
@@ -206,3 +208,33 @@ def test_window_minute_counts_match_brute_force(spark, length_ms):
         for r in trend.window_minute_counts(frame, length_ms, 3000).collect()
     }
     assert got == want
+
+
+def test_clicks_are_recovered_from_misread_lines(spark):
+    """Made-up lines with stray white space and other spellings."""
+    cities = spark.createDataFrame([(1, "Zürich", "North", 1), (2, "Bern", "South", 1), (3, "BERN", "South", 1)], "city_id long, city_name string, area string, weight int")
+    catalog = spark.createDataFrame([("A1", "x", None)], "adid string, advertiser string, campaign string")
+    lines = {
+        "1772409600000 North Zürich u1 A1": None,
+        "1772409600000 NORTH Zürich u1 a1": ("misread", "North", "Zürich", "u1", "A1"),
+        " 1772409600000\tNorth  Zürich u1 A1 \t": ("rejected", "North", "Zürich", "u1", "A1"),
+        "1772409600000  North Zürich u1 A1": ("misread", "North", "Zürich", "u1", "A1"),
+        "1772409600000 South bern U1 A1": None,
+        "1772409600000 Else Where u1 b7": None,
+        "1772409600000 North Zürich u1": None,
+        "x North Zürich u1 A1": None,
+        "": None,
+        None: None,
+    }
+    rows = [("t", 0, k, line) for k, line in enumerate(lines)] * 2
+    log = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string").withColumn("arrival_ts", F.timestamp_seconds(F.lit(1772409601)))
+    got = {r.kafka_offset: (r.problem, r.area, r.city, r.userid, r.adid) for r in repaired_clicks(log, cities, catalog).collect()}
+    assert got == {k: want for k, want in enumerate(lines.values()) if want}
+    assert repaired_clicks(log, cities, catalog).count() == len(got)
+
+
+def test_accepted_clicks_read_the_log_once(spark):
+    accepted = ClickInputs(spark, data_dir("sf0.001")).accepted
+    accepted.collect()
+    final = accepted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "kafka_offset" in line for line in final.splitlines()) == 1
