@@ -24,7 +24,7 @@ ISLANDS = 3
 EPOCHS = 2  # elites migrate between epochs
 GENERATIONS = 12
 POPULATION = 5
-CACHE_BYTES = 80 << 20
+CACHE_BYTES = 60 << 20
 # Marks that end a word are coded apart from it.  An apostrophe may belong to the letters after
 # it, and the last two may end a special token.
 MARKS = string.punctuation.translate(str.maketrans("", "", "'|>")).encode()
