@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,6 +169,62 @@ def test_stateful_window_count_resumes_from_checkpoint(spark):
     assert handed_over.value >= len(want)
 
 
+def test_window_state_ends_and_late_lines_still_count(spark):
+    work = scratch()
+    rows = [(60 * k, f"a b w{k}") for k in range(5)]
+    lines = lines_frame(spark, rows + [(1, "a late")])  # the last one falls in the first window again
+    state = []
+    for k in range(len(rows) + 1):
+        lines.where(F.col("line_id") == k).write.parquet(f"{work}/source/part-{k}")
+        stream = streams.lines_from_files(spark, f"{work}/source/*")
+        query = word_jobs.start_stateful_window_word_count(stream, f"{work}/job", available_now=True, state_period="1 second")
+        query.awaitTermination()
+        state.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+        time.sleep(2)
+    got = sorted(word_jobs.read_stateful_window_word_counts(spark, f"{work}/job").collect())
+    assert got == sorted(words.window_word_counts(lines).collect())
+    assert max(state) <= 12  # two lines in two windows each; all lines together have 34 counts
+
+
+def test_a_retried_batch_is_handed_over_once(spark):
+    work = scratch()
+    os.makedirs(f"{work}/out")
+    lines_frame(spark, [(k, f"w{k} x") for k in range(40)]).write.parquet(f"{work}/source/part-1")
+
+    class Files:
+        """Keeps each partition of a batch in a file of its own; the first run fails at one of them."""
+
+        def open(self, partition, epoch):
+            self.path, self.rows = f"{work}/out/{epoch}-{partition}", []
+            return not os.path.exists(self.path)
+
+        def process(self, row):
+            self.rows.append([str(row.window_start), row.word, row["count"]])
+
+        def close(self, error):
+            if self.path.endswith("-5") and not os.path.exists(f"{work}/failed"):
+                open(f"{work}/failed", "w").close()
+                raise RuntimeError("made-up failure of one partition")
+            if self.rows:
+                with open(self.path, "x") as out:
+                    json.dump(self.rows, out)
+
+    for attempt in range(2):
+        stream = streams.lines_from_files(spark, f"{work}/source/*")
+        query = word_jobs.start_stateful_window_word_count(
+            stream, f"{work}/job", partition_writer=Files(), available_now=True, writer_partitions=8
+        )
+        if attempt == 0:
+            with pytest.raises(StreamingQueryException):
+                query.awaitTermination()
+            assert os.listdir(f"{work}/out")
+        else:
+            query.awaitTermination()
+    written = sorted(row for name in os.listdir(f"{work}/out") for row in json.load(open(f"{work}/out/{name}")))
+    counts = word_jobs.read_stateful_window_word_counts(spark, f"{work}/job").collect()
+    assert written == sorted([str(r.window_start), r.word, r["count"]] for r in counts)
+
+
 def test_queue_running_total_carries_state_across_restarts(spark):
     work = scratch()
     data = [(d, at(4 * d + 0.5), v) for d, v in [(0, 2_000_000_001), (0, 5), (1, None), (2, 7), (3, 2_000_000_001)]]
