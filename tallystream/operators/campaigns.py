@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.clicks import floor_div
+from tallystream.operators.reports import click_line
+from tallystream.sources.tables import RECORD_KEY
 
 
 def campaign_report(
@@ -47,6 +49,16 @@ def campaign_report(
     return both.groupBy(*campaign).agg(*(F.sum(name).alias(name) for name in figures))
 
 
+def advertiser_lines(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Click lines with the advertiser of the ad as ``key``; ads that the catalog lacks have none.
+
+    A negative ``n`` marks clicks that are ``withdrawn``.
+    """
+    owners = catalog.select("adid", F.col("advertiser").alias("key")).dropDuplicates(["adid"])
+    owned = clicks.join(owners, "adid", "left")
+    return owned.select(*RECORD_KEY, "key", click_line().alias("line"), (F.col("n") < 0).alias("withdrawn"))
+
+
 def impressions_per_minute(reports: DataFrame) -> DataFrame:
     """Impressions per minute, area and ad."""
     minute = F.date_trunc("minute", "minute_ts").alias("minute_ts")

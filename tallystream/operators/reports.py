@@ -162,17 +162,14 @@ def late_day_corrections(accepted: DataFrame) -> DataFrame:
     )
 
 
+def click_line() -> Column:
+    """A click rendered back as ``ts area city userid adid``."""
+    return F.concat_ws(" ", F.col("ts").cast("string"), "area", "city", "userid", "adid")
+
+
 def export_lines(accepted: DataFrame) -> DataFrame:
-    """Accepted clicks rendered back as ``ts area city userid adid`` lines."""
-    line = F.concat_ws(
-        " ",
-        F.col("ts").cast("string"),
-        F.col("area"),
-        F.col("city"),
-        F.col("userid"),
-        F.col("adid"),
-    )
-    return accepted.select("topic", "kafka_partition", "kafka_offset", line.alias("line"))
+    """Accepted clicks rendered back as lines."""
+    return accepted.select("topic", "kafka_partition", "kafka_offset", click_line().alias("line"))
 
 
 def user_sessions(accepted: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -10,7 +10,7 @@ from tallystream.plans.click_sql import accepted_cte
 from tallystream.plans.inputs import ClickInputs
 from tallystream.plans.realtime import replay_click_job
 from tallystream.session import new_work_dir
-from tallystream.sources import streams, tables
+from tallystream.sources import streams, tables, topics
 from tallystream.streaming import click_job, impression_job
 
 
@@ -37,7 +37,31 @@ def ad_click_through(
     )
 
 
-# Reference SQL (DuckDB dialect) of both queries.
+def advertiser_feed(catalog: DataFrame, topic: str, servers: str | None = None, folder: str | None = None):
+    """A ``click_sink`` of the click job that sends every accepted click to its advertiser.
+
+    Messages are keyed by advertiser and name their source record.  A click that a late delivery
+    withdraws is sent once more, marked as withdrawn.
+    """
+
+    def send(clicks: DataFrame, epoch: int) -> None:
+        messages = topics.named_messages(campaigns.advertiser_lines(clicks, catalog))
+        topics.send_named_messages(messages, topic, servers, folder)
+
+    return send
+
+
+def advertiser_click_feed(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, topic: str = "adclick.by-advertiser"
+) -> DataFrame:
+    """Accepted clicks sent batch by batch to a topic that advertisers follow, one message each."""
+    folder = new_work_dir(spark, "topics")
+    feed = advertiser_feed(tables.load_table(spark, base_dir, "ad_catalog"), topic, folder=folder)
+    replay_click_job(spark, base_dir, threshold, quiet=True, click_sink=feed)
+    return topics.read_named_messages(spark, folder, topic)
+
+
+# Reference SQL (DuckDB dialect) of these queries.
 
 CAMPAIGN_DAILY_REPORT_SQL = f"""WITH {accepted_cte()},
 things AS (
@@ -61,3 +85,9 @@ SELECT minute_ts, area, adid, CAST(sum(impressions) AS BIGINT) AS impressions,
        CAST(sum(clicks) AS BIGINT) AS clicks,
        CASE WHEN sum(impressions) > 0 THEN sum(clicks) / sum(impressions) END AS ctr
 FROM things GROUP BY ALL"""
+
+
+ADVERTISER_CLICK_FEED_SQL = f"""WITH {accepted_cte()}
+SELECT topic, kafka_partition, kafka_offset, advertiser AS key,
+       CAST(ts AS VARCHAR) || ' ' || area || ' ' || city || ' ' || userid || ' ' || adid AS value
+FROM accepted LEFT JOIN (SELECT DISTINCT adid, advertiser FROM ad_catalog) USING (adid)"""

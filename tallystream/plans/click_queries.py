@@ -38,6 +38,27 @@ def repaired_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return repair.repaired_clicks(inputs.log, inputs.cities, inputs.table("ad_catalog"))
 
 
+def totals_restatement(
+    spark: SparkSession, base_dir: str, threshold: int = DEFAULT_THRESHOLD, restated_dir: str | None = None
+) -> DataFrame:
+    """Daily area, city and ad totals as booked, and as they are once misread clicks are repaired.
+
+    The restated ``area_city_ad_count``, ``user_ad_count`` and ``black_list`` are written to new
+    folders below ``restated_dir`` (by default below the session's checkpoint folder), ready to
+    replace the stored ones.  Repaired clicks can move bans, so the blacklist loop runs again.
+    """
+    inputs = ClickInputs(spark, base_dir, threshold)
+    folder = restated_dir or new_work_dir(spark, "restated")
+    corrected = materialize(repair.with_repairs(inputs.clicks, materialize(repaired_clicks(spark, base_dir), "repaired"), inputs.log), "corrected-clicks")
+    outcome = bl.replay(corrected, inputs.listed, inputs.stored_users, threshold)
+    accepted = materialize(outcome.accepted, "accepted-clicks")
+    reports.add_to_stored(inputs.stored_areas, accepted, AREA_KEY).write.parquet(f"{folder}/area_city_ad_count")
+    reports.add_to_stored(inputs.stored_users, accepted, USER_KEY).write.parquet(f"{folder}/user_ad_count")
+    outcome.final_blacklist().write.parquet(f"{folder}/black_list")
+    booked = reports.add_to_stored(inputs.stored_areas, inputs.accepted, AREA_KEY)
+    return repair.restated_totals(booked, spark.read.parquet(f"{folder}/area_city_ad_count"))
+
+
 def parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine table of the distinct records whose line cannot be parsed, with the reason."""
     return materialize(ClickInputs(spark, base_dir).rejects, "click-rejects")

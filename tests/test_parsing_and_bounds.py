@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -233,6 +234,33 @@ def test_clicks_are_recovered_from_misread_lines(spark):
     assert repaired_clicks(log, cities, catalog).count() == len(got)
 
 
+def test_restated_totals_are_those_of_a_clean_log(spark):
+    """Made-up lines with doubled spaces and other spellings: repaired, they count like clean ones."""
+    clean = [f"{1704067200000 + 1000 * k} Nord Årevo u{k % 3} A{k % 2}" for k in range(40)]
+    spoilt = [v.replace(" Nord", "  nord").replace("Å", "A\u030a") if k % 3 else v for k, v in enumerate(clean)]
+    stored = [("2024-01-01", "u0", "A0", 4)]
+    tables = {
+        "ad_city": spark.createDataFrame([(1, "Årevo", "Nord", 1)], "city_id long, city_name string, area string, weight int"),
+        "ad_catalog": spark.createDataFrame([("A0", "x", "y"), ("A1", "x", "y")], "adid string, advertiser string, campaign string"),
+        "black_list": spark.createDataFrame([("u9",)], "userid string"),
+        "user_ad_count": spark.createDataFrame(stored, "dt string, userid string, adid string, count long"),
+        "area_city_ad_count": spark.createDataFrame([("2023-12-31", "Nord", "Årevo", "A0", 7)], "dt string, area string, city string, adid string, count long"),
+    }
+    totals = []
+    for lines in (clean, spoilt):
+        folder = tempfile.mkdtemp(prefix="tallystream-test-")
+        log = records(spark, lines).withColumn("arrival_ts", F.timestamp_seconds(1704067200 + 3 * F.col("kafka_offset")))
+        for name, rows in {**tables, "ad_click_log": log}.items():
+            rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        result = cq.totals_restatement(spark, folder, threshold=6, restated_dir=f"{folder}/restated")
+        totals.append({tuple(r)[:4]: (r.booked, r.restated) for r in result.collect()})
+        banned = {r.userid for r in spark.read.parquet(f"{folder}/restated/black_list").collect()}
+        assert banned == {"u0", "u1", "u2", "u9"}
+    assert all(booked == restated for booked, restated in totals[0].values())
+    assert {k: r for k, (_, r) in totals[1].items() if r} == {k: r for k, (_, r) in totals[0].items()}
+    assert any(booked != restated for booked, restated in totals[1].values())
+
+
 def test_accepted_clicks_read_the_log_once(spark):
     accepted = ClickInputs(spark, data_dir("sf0.001")).accepted
     accepted.collect()

@@ -18,7 +18,8 @@ from tallystream.operators.parse import parse_clicks
 from tallystream.operators.reports import add_to_stored
 from tallystream.operators.state import InsertOnlyTable
 from tallystream.operators.trend import window_trends
-from tallystream.sources import streams
+from tallystream.plans.campaign_queries import advertiser_feed
+from tallystream.sources import streams, topics
 from tallystream.sources.tables import AREA_KEY, CLICK_LOG_SCHEMA, USER_KEY
 from tallystream.streaming import click_job as job
 from tallystream.streaming import counter_job, landing, queue_jobs, word_jobs
@@ -296,6 +297,33 @@ def test_topic_partitions_delivered_one_after_the_other(spark, capsys):
     assert job.epochs.read_table(spark, settings.table("withdrawn"), job.CLICK_SCHEMA).count() > 0
 
 
+def test_messages_sent_again_after_a_failure_count_once(spark):
+    log = sample_clicks(spark)
+    users, areas = (spark.createDataFrame([], s) for s in (job.USER_AD_COUNT_SCHEMA, job.AREA_CITY_AD_COUNT_SCHEMA))
+    listed = spark.createDataFrame([("u9",)], "userid string")
+    catalog = spark.createDataFrame([("a1", "Made-up Shoes")], "adid string, advertiser string")
+    work = scratch()
+    log.coalesce(1).write.parquet(f"{work}/topic")
+
+    def fail(epoch, name, records):
+        if name == "user_ad_count":
+            raise RuntimeError("made-up failure after the messages were sent")
+
+    feed = advertiser_feed(catalog, "clicks", folder=f"{work}/sent")
+    settings = job.ClickJobSettings(job_dir=f"{work}/job", threshold=3, quiet=True, after_write=fail, click_sink=feed)
+    job.seed_click_state(spark, settings, listed, users, areas)
+    with pytest.raises(StreamingQueryException):
+        job.start_click_job(streams.click_records_from_files(spark, f"{work}/topic"), settings, available_now=True).awaitTermination()
+    settings.after_write = None
+    job.start_click_job(streams.click_records_from_files(spark, f"{work}/topic"), settings, available_now=True).awaitTermination()
+
+    accepted = bl.replay(parse_clicks(log), listed, users, 3).accepted.collect()
+    want = {(r.kafka_offset, "Made-up Shoes" if r.adid == "a1" else None, f"{r.ts} {r.area} {r.city} {r.userid} {r.adid}") for r in accepted}
+    got = topics.read_named_messages(spark, f"{work}/sent", "clicks").collect()
+    assert len(got) == len(want) and {(r.kafka_offset, r.key, r.value) for r in got} == want
+    assert spark.read.parquet(f"{work}/sent").count() == 2 * len(want)
+
+
 def test_every_batch_of_a_micro_batch_gets_its_trend(spark, capsys):
     log = sample_clicks(spark)
     listed, users, areas = (spark.createDataFrame([], s) for s in ("userid string", job.USER_AD_COUNT_SCHEMA, job.AREA_CITY_AD_COUNT_SCHEMA))
