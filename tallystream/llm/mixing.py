@@ -12,6 +12,8 @@ from tallystream.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # Sources up to this number are broadcast (about 100 bytes each); more are joined by shuffle.
 BROADCAST_SOURCES = 100_000
+# Draws are whole numbers below this.  A source's taken words are set to half of 1/4096 of it.
+DRAWS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -50,6 +52,24 @@ def source_targets(
     return filled.select("source", "source_size", target.alias("target"))
 
 
+def last_draws(parts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each source's whole repetitions (``times``) and the draw ``below`` which one more is taken.
+
+    ``parts`` has the words of every source by draw.  Taken in the order of draws, parts are added
+    as long as that brings the source nearer to its target.
+    """
+    targets = targets.withColumnRenamed("source", "of")
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    taken = F.sum("size").over(Window.partitionBy("of").orderBy("draw"))
+    return (
+        parts.join(targets, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("times", F.floor(rate))
+        .withColumn("nearer", taken - F.col("size") / 2 < F.col("target") - F.col("times") * F.col("source_size"))
+        .groupBy("of", "source_size", "target", "times")
+        .agg(F.coalesce(F.max(F.when(F.col("nearer"), F.col("draw") + 1)), F.lit(0)).alias("below"))
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -64,29 +84,30 @@ def mix_sources(
 
     A source's repetition rate is its target over its words.  Each document is taken
     floor(rate) times, and once more with a probability of the rate's fraction, drawn from a
-    hash of its id and the seed: reruns agree, and no document is taken more than
-    ceil(``most``) times.
+    hash of its id, its text and the seed: reruns agree, and no document is taken more than
+    ceil(``most``) times.  Independent draws would leave a small source far from its target.  So
+    the draw below which a document is taken again isn't the fraction itself, but the one at
+    which the source's words come nearest to the target (see ``last_draws``).
 
     Returns the columns of ``docs`` in the struct ``doc``, with ``size``, ``source_size``,
     ``target`` and ``copies``.  Texts without words and null texts have size 0 and follow
-    their source's rate.  Null is a source of its own.  Rows of one id share their draw.  A
-    source without words has a target and rate of 0.
+    their source's rate.  Null is a source of its own.  Rows of one id and text share their
+    draw.  A source without words has a target and rate of 0.
     """
     sized = docs.select(
         F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
         docs[id_col].alias("id"),
         docs[source_col].alias("source"),
         word_count(docs[text_col]).alias("size"),
+        F.pmod(F.xxhash64(docs[id_col], docs[text_col], F.lit(seed)), F.lit(DRAWS)).alias("draw"),
     )
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = materialize(source_targets(sources, weights, share, most), "source-targets")
-    targets = targets.withColumnRenamed("source", "of")
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
+    parts = materialize(sized.groupBy("source", "draw").agg(F.sum("size").alias("size")), "source-parts")
+    sources = parts.groupBy("source").agg(F.sum("size").alias("source_size"))
+    rates = materialize(last_draws(parts, source_targets(sources, weights, share, most)), "source-rates")
+    if rates.count() <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
+    copies = F.col("times") + (F.col("draw") < F.col("below")).cast("long")
+    return sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc", "id", "size", "source_size", "target", copies.alias("copies")
     )
 

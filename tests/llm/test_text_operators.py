@@ -166,7 +166,10 @@ def test_mix_comes_near_its_targets(spark):
     mix = mix_sources(table(spark, [prose(k % 50, 20) for k in range(3000)], sources))
     totals = mix.groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")).alias("n"), F.first("target").alias("t"), F.max("copies").alias("m"))
     for row in totals.collect():
-        assert row.n == pytest.approx(row.t, rel=0.07) and row.m <= 2
+        assert row.n == pytest.approx(row.t, rel=0.002) and row.m <= 2
+    small = mix_sources(table(spark, [prose(k, 5 + k % 90) for k in range(600)], [str(k % 12) for k in range(600)]))
+    totals = small.groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")).alias("n"), F.first("target").alias("t"))
+    assert all(row.n == pytest.approx(row.t, rel=0.05) for row in totals.collect())
     assert mix_sources(table(spark, [])).count() == 0
 
 
