@@ -16,8 +16,8 @@ from tallystream.session import materialize
 
 EXAMPLES = 12_000  # labelled documents to learn from, at most
 STEM_BYTES = 4
-FREQUENT = 32  # terms in one of so many examples make a matrix, the others have postings
-TEXTS_AT_ONCE = 64
+FREQUENT = 24  # terms in one of so many examples make a matrix, the others have postings
+TEXTS_AT_ONCE = 128
 NEIGHBOURS = 15
 CALIBRATION = 2000  # examples that are judged by the others, at most
 PRIOR_WEIGHT = 0.2  # similarity that the share of toxic examples counts for in every vote
@@ -49,8 +49,11 @@ def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def term_counts(block: Block, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, number in the sorted ``terms`` and count of each of these terms in each text."""
     found = text_terms(block)
-    at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-    word, column = np.nonzero(terms[at] == found)
+    # Looking sorted terms up, each once, stays in the processor's cache.
+    distinct, which = np.unique(found, return_inverse=True)
+    at = np.minimum(np.searchsorted(terms, distinct), len(terms) - 1)
+    at = np.where(terms[at] == distinct, at, -1)[which.reshape(found.shape)]
+    word, column = np.nonzero(at >= 0)
     code, count = np.unique(block.text_of_word[word] * len(terms) + at[word, column], return_counts=True)
     return code // len(terms), code % len(terms), count
 
@@ -87,10 +90,10 @@ class ExampleIndex:
             sizes = self.starts[terms + 1] - self.starts[terms]
             at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - (sizes.cumsum() - sizes), sizes)
             pairs = np.repeat(texts * self.n_examples, sizes) + self.examples[at]
-            cosines = np.bincount(pairs, np.repeat(weights, sizes) * self.weights[at], n * self.n_examples)
-            cosines = cosines.reshape(n, self.n_examples) + own @ self.matrix
+            cosines = own @ self.matrix
+            cosines += np.bincount(pairs, np.repeat(weights, sizes) * self.weights[at], n * self.n_examples).reshape(cosines.shape)
             most = min(k, self.n_examples)
-            best = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
+            best = np.argpartition(cosines, self.n_examples - most, axis=1)[:, -most:]
             for ids, row in zip(best, cosines, strict=True):
                 ids = ids[np.argsort(-row[ids], kind="stable")]
                 ids = ids[row[ids] > 0]
