@@ -17,7 +17,8 @@ from tallystream.session import materialize
 EXAMPLES = 12_000  # labelled documents to learn from, at most
 STEM_BYTES = 4
 FREQUENT = 24  # terms in one of so many examples make a matrix, the others have postings
-TEXTS_AT_ONCE = 128
+TEXTS_AT_ONCE = 256
+FEW_TEXTS = 8
 NEIGHBOURS = 15
 CALIBRATION = 2000  # examples that are judged by the others, at most
 PRIOR_WEIGHT = 0.2  # similarity that the share of toxic examples counts for in every vote
@@ -86,12 +87,15 @@ class ExampleIndex:
             frequent = rows >= 0
             own = np.zeros((n, len(self.matrix)), np.float32)
             own[texts[frequent], rows[frequent]] = weights[frequent]
-            texts, terms, weights = texts[~frequent], terms[~frequent], weights[~frequent]
-            sizes = self.starts[terms + 1] - self.starts[terms]
-            at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - (sizes.cumsum() - sizes), sizes)
-            pairs = np.repeat(texts * self.n_examples, sizes) + self.examples[at]
             cosines = own @ self.matrix
-            cosines += np.bincount(pairs, np.repeat(weights, sizes) * self.weights[at], n * self.n_examples).reshape(cosines.shape)
+            texts, terms, weights = texts[~frequent], terms[~frequent], weights[~frequent]
+            for start in range(0, n, FEW_TEXTS):  # few enough for the processor's cache
+                few = slice(*np.searchsorted(texts, [start, start + FEW_TEXTS]))
+                sizes = self.starts[terms[few] + 1] - self.starts[terms[few]]
+                at = np.arange(sizes.sum()) + np.repeat(self.starts[terms[few]] - (sizes.cumsum() - sizes), sizes)
+                pairs = np.repeat((texts[few] - start) * self.n_examples, sizes) + self.examples[at]
+                part = cosines[start : start + FEW_TEXTS]
+                part += np.bincount(pairs, np.repeat(weights[few], sizes) * self.weights[at], part.size).reshape(part.shape)
             most = min(k, self.n_examples)
             best = np.argpartition(cosines, self.n_examples - most, axis=1)[:, -most:]
             for ids, row in zip(best, cosines, strict=True):
