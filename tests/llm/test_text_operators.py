@@ -17,7 +17,7 @@ from tallystream.llm import packing
 from tallystream.llm.class_ngrams import class_scores
 from tallystream.llm.exact_dedup import exact_duplicates
 from tallystream.llm.labelled import fold
-from tallystream.llm.line_dedup import edit_distance, without_repeated_lines
+from tallystream.llm.line_dedup import band_keys, edit_distance, without_repeated_lines
 from tallystream.llm.mixing import mix_sources, source_targets
 from tallystream.llm.near_dedup import near_duplicates, without_near_duplicates
 from tallystream.llm.quality_knn import quality_scores
@@ -138,6 +138,19 @@ def test_edited_lines_are_found_as_by_comparing_all(spark):
     assert found <= near and len(found) >= 0.97 * len(near)
 
 
+def test_lines_of_common_syllables_rarely_share_a_bucket():
+    rng = random.Random(7)
+    syllables = "tion ment ique elle eau ou an er ing th st de re la chen ung ver keit lich sch ado que cion os".split()
+    lines = ["".join(rng.choices(syllables, k=120)) for _ in range(3000)]  # made up for the test
+    (block,) = blocks(pa.array(lines))
+    keys = band_keys(block, block.offsets[:-1], block.offsets[1:])
+    shared = np.zeros(len(lines), bool)
+    for band in keys.T:
+        _, bucket, size = np.unique(band, return_inverse=True, return_counts=True)
+        shared |= size[bucket] > 1
+    assert shared.mean() < 0.2
+
+
 def test_quality_rules(spark, odd_texts):
     shouted, listed = prose(7, 80).upper(), prose(8, 80).replace(" ", " | ")
     docs = table(spark, [*odd_texts, shouted, listed, "again and again " * 40])
