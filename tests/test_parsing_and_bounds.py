@@ -266,3 +266,11 @@ def test_accepted_clicks_read_the_log_once(spark):
     accepted.collect()
     final = accepted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert sum("FileScan parquet" in line and "kafka_offset" in line for line in final.splitlines()) == 1
+
+
+def test_windows_are_not_aggregated(spark):
+    """Rows are repeated for their windows after the last aggregation, so that memory grows with clicks only."""
+    frame = spark.createDataFrame([], "arrival_ts timestamp, adid string, hm string")
+    for trends in (trend.window_minute_counts(frame), trend.window_trends(frame)):
+        plan = trends._jdf.queryExecution().optimizedPlan().toString()
+        assert "sequence(" in plan.split("Aggregate")[0].split("Window")[0]
