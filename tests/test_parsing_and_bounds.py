@@ -268,6 +268,26 @@ def test_accepted_clicks_read_the_log_once(spark):
     assert sum("FileScan parquet" in line and "kafka_offset" in line for line in final.splitlines()) == 1
 
 
+@pytest.mark.parametrize("length_ms", [10_000, 12_000])
+def test_window_trends_match_brute_force(spark, length_ms):
+    """Made-up clicks of two ads, over several spans of windows and with late labels."""
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    clicks = [(k * k * 37 % 1_500_000, f"a{k % 2}", f"00:{k * 7 % 4:02d}") for k in range(300)]
+    rows = [(day + dt.timedelta(milliseconds=at), adid, hm) for at, adid, hm in clicks]
+    frame = spark.createDataFrame(rows, "arrival_ts timestamp, adid string, hm string")
+    base = int(day.timestamp() * 1000)
+    counts = {}
+    for at, adid, hm in clicks:
+        for end in range((at // 3000 + 1) * 3000, at + length_ms + 1, 3000):
+            labels = counts.setdefault((end, adid), {})
+            labels[hm] = labels.get(hm, 0) + 1
+    want = [(end, adid, ",".join(f"{hm}={n}" for hm, n in sorted(labels.items()))) for (end, adid), labels in counts.items()]
+    ends = F.unix_millis("window_end") - base
+    got = trend.window_trends(frame, length_ms, 3000)
+    assert got.where(F.unix_millis("window_end") - F.unix_millis("window_start") != length_ms).isEmpty()
+    assert sorted(map(tuple, got.select(ends, "adid", "series").collect())) == sorted(want)
+
+
 def test_windows_are_not_aggregated(spark):
     """Rows are repeated for their windows after the last aggregation, so that memory grows with clicks only."""
     frame = spark.createDataFrame([], "arrival_ts timestamp, adid string, hm string")
