@@ -7,7 +7,7 @@ a new offset and is a separate record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.sources.tables import RECORD_KEY
@@ -48,13 +48,20 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_KEY)
 
 
+def _worked_out_once(value: Column) -> Column:
+    """``value`` as the only row of a generator.
+
+    Filters and later columns then read the result, where Spark would otherwise copy the
+    expression into each of them and split every line some ten times.
+    """
+    return F.explode(F.array(value))
+
+
 def with_parse(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     """Adds the parse of ``value``: typed fields, ``reason`` (null when valid) and batch."""
-    parts = click_parts(F.col("value"))
-    ts = epoch_millis_field(F.get(parts, 0))
     return (
-        log.withColumn("_parts", parts)
-        .withColumn("ts", ts)
+        log.withColumn("_parts", _worked_out_once(click_parts(F.col("value"))))
+        .withColumn("ts", _worked_out_once(epoch_millis_field(F.get(F.col("_parts"), 0))))
         .withColumn(
             "reason",
             F.when(F.col("value").isNull(), F.lit("null"))
@@ -90,18 +97,14 @@ def annotated_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     )
 
 
-def parse_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
-    """Typed clicks of the valid rows of ``log``, without removing repeated landings."""
-    parsed = with_parse(log, interval_ms).where(F.col("reason").isNull())
-    return parsed.select(
+def _click_fields(log: DataFrame) -> DataFrame:
+    """What the valid rows of ``log`` say; batches and labels follow from it (``_with_labels``)."""
+    return with_parse(log).where(F.col("reason").isNull()).select(
         "topic",
         "kafka_partition",
         "kafka_offset",
         "arrival_ts",
-        "batch_id",
         "ts",
-        day_label(F.col("ts")).alias("dt"),
-        minute_label(F.col("ts")).alias("hm"),
         F.get(F.col("_parts"), 1).alias("area"),
         F.get(F.col("_parts"), 2).alias("city"),
         F.get(F.col("_parts"), 3).alias("userid"),
@@ -109,13 +112,27 @@ def parse_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     ).where("userid IS NOT NULL")  # always true; joins by user would add it to some readers' plans only
 
 
+def _with_labels(fields: DataFrame, interval_ms: int) -> DataFrame:
+    labels = {
+        "batch_id": batch_of(F.col("arrival_ts"), interval_ms),
+        "dt": day_label(F.col("ts")),
+        "hm": minute_label(F.col("ts")),
+    }
+    return fields.withColumns(labels).select(*CLICK_COLUMNS)
+
+
+def parse_records(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
+    """Typed clicks of the valid rows of ``log``, without removing repeated landings."""
+    return _with_labels(_click_fields(log), interval_ms)
+
+
 def parse_clicks(log: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     """One typed click per distinct valid record.
 
     Lines are parsed where they are read, so the shuffle that removes repeated landings
     carries the short typed fields and never the raw lines, some of them kilobytes long.
     """
-    return parse_records(log, interval_ms).distinct()
+    return _with_labels(_click_fields(log).distinct(), interval_ms)
 
 
 def reject_records(log: DataFrame) -> DataFrame:

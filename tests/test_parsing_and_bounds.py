@@ -294,3 +294,8 @@ def test_windows_are_not_aggregated(spark):
     for trends in (trend.window_minute_counts(frame), trend.window_trends(frame)):
         plan = trends._jdf.queryExecution().optimizedPlan().toString()
         assert "sequence(" in plan.split("Aggregate")[0].split("Window")[0]
+
+
+def test_lines_are_split_once(spark):
+    plan = parse_clicks(spark.createDataFrame([], CLICK_LOG_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= 1
