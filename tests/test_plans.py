@@ -6,6 +6,7 @@ import re
 
 from tallystream.plans import click_queries as cq
 from tallystream.plans import trend_queries as tq
+from tallystream.session import prepare_session
 
 from conftest import data_dir
 
@@ -36,3 +37,12 @@ def test_running_totals_read_pre_aggregated_rows(spark, capsys):
     window = next(i for i, line in enumerate(lines) if "Window [sum(n" in line)
     below = "\n".join(lines[window:])
     assert "HashAggregate(keys=[dt" in below and "batch_id" in below
+
+
+def test_larger_inputs_make_more_tasks_not_larger_ones(spark, tmp_path):
+    rows = spark.range(3_000_000).selectExpr("id", "uuid() AS text")
+    prepare_session(spark)
+    spread = rows.repartition("id")
+    spread.write.parquet(str(tmp_path / "spread"))
+    files = len(list((tmp_path / "spread").glob("*.parquet")))
+    assert files > int(spark.conf.get("spark.sql.shuffle.partitions"))
