@@ -24,6 +24,7 @@ from tallystream.sources.tables import AREA_KEY, CLICK_LOG_SCHEMA, USER_KEY
 from tallystream.streaming import click_job as job
 from tallystream.streaming import counter_job, landing, queue_jobs, word_jobs
 from tallystream.streaming.daily_totals import DailyTotals, user_bucket
+from tallystream.streaming.sinks import hand_over
 
 EPOCH = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -226,6 +227,29 @@ def test_a_retried_batch_is_handed_over_once(spark):
     assert written == sorted([str(r.window_start), r.word, r["count"]] for r in counts)
 
 
+def test_handed_over_rows_are_those_of_the_table(spark):
+    work = scratch()
+    os.makedirs(f"{work}/out")
+    rows = lines_frame(spark, [(0.25 * k, None if k % 7 == 0 else f"é {k}") for k in range(50)])
+
+    class Texts:
+        def open(self, partition, epoch):
+            self.path, self.rows = f"{work}/out/{partition}", []
+            return True
+
+        def process(self, row):
+            self.rows.append(repr((row.line_id, row.arrival_ts, row["value"])))
+
+        def close(self, error):
+            with open(self.path, "x") as out:
+                json.dump(self.rows, out)
+
+    hand_over(rows, 0, Texts(), ["line_id"], 4)
+    written = sorted(row for name in os.listdir(f"{work}/out") for row in json.load(open(f"{work}/out/{name}")))
+    assert len(os.listdir(f"{work}/out")) == 4
+    assert written == sorted(repr(tuple(row)) for row in rows.collect())
+
+
 def test_queue_running_total_carries_state_across_restarts(spark):
     work = scratch()
     data = [(d, at(4 * d + 0.5), v) for d, v in [(0, 2_000_000_001), (0, 5), (1, None), (2, 7), (3, 2_000_000_001)]]
