@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallystream.llm import packing
+from tallystream.llm import grouping, packing
 from tallystream.llm.class_ngrams import class_scores
 from tallystream.llm.exact_dedup import exact_duplicates
 from tallystream.llm.labelled import fold
@@ -25,6 +25,7 @@ from tallystream.llm.quality_rules import apply_rules, quality_report
 from tallystream.llm.toxicity import ExampleIndex, toxicity_scores
 from tallystream.llm.warc_revisits import resolve_revisits
 from tallystream.llm.words import blocks
+from tallystream.session import materialize
 
 SCHEMA = "doc_id long, text string, source string, digest string, id string, key int"
 
@@ -138,6 +139,24 @@ def test_edited_lines_are_found_as_by_comparing_all(spark):
     assert found <= near and len(found) >= 0.97 * len(near)
 
 
+def test_lines_with_one_passage_are_not_all_compared(spark, monkeypatch):
+    passage = prose(300, 60)
+    lines = [f"{prose(301 + k, 30)} {passage}" for k in range(200)]
+    copies = [line.replace(" ", " x", 1) for line in lines[:10]]
+    compared = []
+
+    def counted(rows, purpose):
+        written = materialize(rows, purpose)
+        if purpose == "stray-pairs":
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(grouping, "materialize", counted)
+    rest = without_repeated_lines(table(spark, lines + copies)).where("text = ''")
+    assert {row.doc_id for row in rest.collect()} == set(range(200, 210))
+    assert sum(compared) < 10 * len(lines)
+
+
 def test_lines_of_common_syllables_rarely_share_a_bucket():
     rng = random.Random(7)
     syllables = "tion ment ique elle eau ou an er ing th st de re la chen ung ver keit lich sch ado que cion os".split()
